@@ -16,6 +16,7 @@ from airshed.functions.calendar import utc_date
 from airshed.operators import cleaning, csv_lines
 from airshed.session import work_dir
 from airshed.sources import files, tables
+from airshed.sources.keyed import KeyedTable
 from airshed.plans.sql import VALID
 
 
@@ -98,40 +99,11 @@ def upsert_locations(spark: SparkSession, features: DataFrame, table_path: str)
     """Merges flattened features into a dimension table keyed by gisjoin.
 
     Incoming rows replace existing rows with the same key and new keys are
-    added; merging the same input again changes nothing.  The merged table
-    is written to a new version folder and the table path's ``_current``
-    pointer is switched only after the write succeeds.
+    added; merging the same input again changes nothing.
     """
-    incoming = cleaning.county_dimension(features)
-    current = read_locations_table(spark, table_path)
-    if current is None:
-        merged = incoming
-    else:
-        kept = current.join(incoming.select("gisjoin"), "gisjoin", "left_anti")
-        merged = kept.unionByName(incoming)
-    version = _next_version(spark, table_path)
-    merged.write.mode("overwrite").parquet(f"{table_path}/v{version}")
-    spark.createDataFrame([(version,)], "version int").coalesce(1).write.mode("overwrite") \
-        .parquet(f"{table_path}/_current")
-    return read_locations_table(spark, table_path)
-
-
-def _current_version(spark: SparkSession, table_path: str) -> int | None:
-    try:
-        rows = spark.read.parquet(f"{table_path}/_current").collect()
-    except Exception:
-        return None
-    return rows[0]["version"] if rows else None
-
-
-def _next_version(spark: SparkSession, table_path: str) -> int:
-    v = _current_version(spark, table_path)
-    return 1 if v is None else v + 1
-
-
-def read_locations_table(spark: SparkSession, table_path: str) -> DataFrame | None:
-    v = _current_version(spark, table_path)
-    return None if v is None else spark.read.parquet(f"{table_path}/v{v}")
+    table = KeyedTable(spark, table_path, ["gisjoin"])
+    table.upsert(cleaning.county_dimension(features))
+    return table.read()
 
 
 # ---- results over a data folder -------------------------------------------
