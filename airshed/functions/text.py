@@ -19,8 +19,16 @@ _CSV_SEPARATOR = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
 
 
 def parse_int(text: Column, type_name: str = "int") -> Column:
-    """The integer value of ``text``, or null when it is not valid integer text."""
-    return F.when(text.rlike(INTEGER_TEXT), text.try_cast(type_name))
+    """The integer value of ``text``, or null when it is not valid integer text.
+
+    Text that equals the parsed number printed back (``42``, ``-1``) is
+    accepted without the regular expression; only other forms, such as
+    ``+7``, ``007`` or `` 42``, pay for the shape test.
+    """
+    parsed = text.try_cast(type_name)
+    return (F.when(parsed.isNull(), F.lit(None).cast(type_name))
+             .when(parsed.cast("string") == text, parsed)
+             .when(text.rlike(INTEGER_TEXT), parsed))
 
 
 def csv_fields(line: Column) -> Column:

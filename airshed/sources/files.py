@@ -42,11 +42,20 @@ def _csv_writer(df: DataFrame):
             .option("nullValue", None).option("emptyValue", '""'))
 
 
-def _csv_reader(spark: SparkSession, schema):
-    return (spark.read.schema(schema).option("header", False).option("mode", "FAILFAST")
-            .option("encoding", "UTF-8").option("escape", '"')
-            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-            .option("emptyValue", "").option("enforceSchema", True))
+# A quoted empty field ("") is read as this marker and turned back into an
+# empty string, while an unquoted empty field stays null.
+_EMPTY_MARK = "\u0000airshed-empty\u0000"
+
+
+def _csv_read(spark: SparkSession, schema, path: str) -> DataFrame:
+    df = (spark.read.schema(schema).option("header", False).option("mode", "FAILFAST")
+          .option("encoding", "UTF-8").option("escape", '"')
+          .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+          .option("emptyValue", _EMPTY_MARK).option("enforceSchema", True).csv(path))
+    return df.select(*[
+        F.when(F.col(f.name) == _EMPTY_MARK, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+        if f.dataType.typeName() == "string" else F.col(f.name)
+        for f in schema.fields])
 
 
 def write_readings_csv(readings: DataFrame, path: str) -> None:
@@ -55,7 +64,7 @@ def write_readings_csv(readings: DataFrame, path: str) -> None:
 
 
 def read_readings_csv(spark: SparkSession, path: str) -> DataFrame:
-    return _csv_reader(spark, schemas.READINGS).csv(path)
+    return _csv_read(spark, schemas.READINGS, path)
 
 
 def write_locations_csv(locations: DataFrame, path: str) -> None:
@@ -64,7 +73,7 @@ def write_locations_csv(locations: DataFrame, path: str) -> None:
 
 
 def read_locations_csv(spark: SparkSession, path: str) -> DataFrame:
-    return _csv_reader(spark, schemas.LOCATIONS).csv(path)
+    return _csv_read(spark, schemas.LOCATIONS, path)
 
 
 def yearly_stage_lines(yearly: DataFrame) -> DataFrame:
