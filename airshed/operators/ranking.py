@@ -98,3 +98,18 @@ def county_rank_by_year(readings: DataFrame) -> DataFrame:
     w = Window.partitionBy("year").orderBy(F.col("avg_aqi").desc())
     return (means.withColumn("rank", F.rank().over(w).cast("int"))
             .withColumn("counties", F.count(F.lit(1)).over(Window.partitionBy("year")).cast("int")))
+
+
+def state_rank_by_year(named: DataFrame) -> DataFrame:
+    """States ranked per year by mean AQI over readings, most polluted first.
+
+    Readings are reduced per (state, year, county) before the state totals,
+    so the window sees one row per state and year.
+    """
+    d = named.withColumn("year", F.year(utc_date("epoch_ms")))
+    per_county = d.groupBy("state", "year", "gisjoin").agg(
+        F.sum(F.col("aqi").cast("bigint")).alias("s"), F.count(F.lit(1)).alias("n"))
+    per_state = per_county.groupBy("state", "year").agg(
+        (F.sum("s") / F.sum("n")).alias("avg_aqi"), F.count(F.lit(1)).alias("counties"))
+    w = Window.partitionBy("year").orderBy(F.col("avg_aqi").desc())
+    return per_state.withColumn("rank", F.rank().over(w).cast("int"))

@@ -163,3 +163,10 @@ def robust_county_year_mean(readings: DataFrame, buckets: int = 64) -> DataFrame
               .agg(F.count(F.lit(1)).alias("n")))
     bucketed = counts.withColumn("_bucket", F.pmod(F.xxhash64("gisjoin", "year"), F.lit(buckets)))
     return bucketed.groupBy("_bucket").applyInPandas(_sigma_clip, ROBUST_SCHEMA)
+
+
+def exceedance_days(daily: DataFrame, threshold: float = 100.0) -> DataFrame:
+    """Days per county and year whose daily mean exceeds ``threshold``, with the days observed."""
+    return (daily.groupBy("gisjoin", F.year("date").alias("year"))
+            .agg(F.count(F.when(F.col("avg_aqi") > threshold, 1)).alias("exceedance_days"),
+                 F.count(F.lit(1)).alias("observed_days")))

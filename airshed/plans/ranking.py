@@ -122,3 +122,19 @@ FROM m
 READINGS_NAMED_SQL = VALID + """
 SELECT gisjoin, aqi, epoch_ms, state, county FROM r JOIN dim USING (gisjoin)
 """
+
+
+def state_rank_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """League table of states per year by mean AQI, with the number of reporting counties."""
+    from airshed.plans.inputs import named_readings
+    return ranking.state_rank_by_year(named_readings(spark, tables_dir))
+
+
+STATE_RANK_BY_YEAR_SQL = VALID + """,
+s AS (
+  SELECT dim.state, CAST(year(d) AS INTEGER) AS year, avg(aqi) AS avg_aqi, count(DISTINCT gisjoin) AS counties
+  FROM r JOIN (SELECT DISTINCT gisjoin, state FROM dim) dim USING (gisjoin) GROUP BY 1, 2
+)
+SELECT state, year, avg_aqi, counties, CAST(rank() OVER (PARTITION BY year ORDER BY avg_aqi DESC) AS INTEGER) AS rank
+FROM s
+"""

@@ -62,3 +62,16 @@ daily AS (SELECT gisjoin, d, avg(aqi) AS a FROM r GROUP BY 1, 2),
 ranked AS (SELECT *, row_number() OVER (PARTITION BY gisjoin ORDER BY a DESC, d) AS rk FROM daily)
 SELECT gisjoin, CAST(rk AS INTEGER) AS rank, d AS date, a AS avg_aqi FROM ranked WHERE rk <= 5
 """
+
+
+def county_exceedance_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days per county and year with a daily mean above 100, the unhealthy-for-sensitive-groups line."""
+    return statistics.exceedance_days(profiles.county_daily_means(readings(spark, tables_dir)))
+
+
+COUNTY_EXCEEDANCE_DAYS_SQL = VALID + """,
+daily AS (SELECT gisjoin, d, avg(aqi) AS a FROM r GROUP BY 1, 2)
+SELECT gisjoin, CAST(year(d) AS INTEGER) AS year, count(*) FILTER (WHERE a > 100) AS exceedance_days,
+       count(*) AS observed_days
+FROM daily GROUP BY 1, 2
+"""

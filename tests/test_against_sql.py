@@ -51,6 +51,8 @@ CASES = {
     "county_year_median": (statistics.county_year_median, statistics.COUNTY_YEAR_MEDIAN_SQL),
     "aqi_category_days": (statistics.aqi_category_days, statistics.AQI_CATEGORY_DAYS_SQL),
     "county_worst_days": (statistics.county_worst_days, statistics.COUNTY_WORST_DAYS_SQL),
+    "county_exceedance_days": (statistics.county_exceedance_days, statistics.COUNTY_EXCEEDANCE_DAYS_SQL),
+    "state_rank_by_year": (ranking.state_rank_by_year, ranking.STATE_RANK_BY_YEAR_SQL),
     "duplicate_readings": (quality.duplicate_readings, quality.DUPLICATE_READINGS_SQL),
     "county_name_collisions": (quality.county_name_collisions, quality.COUNTY_NAME_COLLISIONS_SQL),
     "late_arrivals": (quality.late_arrivals, quality.LATE_ARRIVALS_SQL),
