@@ -38,14 +38,14 @@ def csv_fields(line: Column) -> Column:
     lines use the quote-aware separator.  Trailing empty fields are kept so
     the field count is exact.
     """
-    raw = F.when(line.contains('"'), F.split(line, _CSV_SEPARATOR, -1)).otherwise(F.split(line, ",", -1))
-    return F.transform(
-        raw,
+    quoted = F.transform(
+        F.split(line, _CSV_SEPARATOR, -1),
         lambda f: F.when(
             f.rlike(r'^"(?:[^"]|"")*"$'),
             F.regexp_replace(F.substring(f, F.lit(2), F.length(f) - 2), '""', '"'),
         ).otherwise(f),
     )
+    return F.when(line.contains('"'), quoted).otherwise(F.split(line, ",", -1))
 
 
 def strip_one_cr(line: Column) -> Column:

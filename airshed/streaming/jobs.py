@@ -147,28 +147,32 @@ def daily_means_watermark_stream(stream: DataFrame, out_dir: str, checkpoint_dir
     state_dir, late_dir, part_dir = f"{out_dir}/state", f"{out_dir}/late", f"{out_dir}/partials"
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        valid = _valid(batch).persist()
+        rows = batch.persist()
+        valid = _valid(rows)
         prev = _read_batches(spark, state_dir, "high_water bigint, batch int")
         if "batch" in prev.columns:
             prev = prev.where(F.col("batch") < batch_id)
         before = prev.agg(F.max("high_water").alias("hw")).collect()[0]["hw"]
-        files = (batch.select("source_file", "file_time").distinct()
+        # One row per export file of this batch; its size is bounded by the files per trigger.
+        files = (rows.select("source_file", "file_time").distinct()
                  .join(valid.groupBy("source_file").agg(F.max("epoch_ms").alias("fmax")), "source_file", "left"))
         order = Window.orderBy("file_time", "source_file").rowsBetween(Window.unboundedPreceding, -1)
-        bounds = files.withColumn("earlier", F.max("fmax").over(order)).withColumn(
-            "bound", F.greatest(F.col("earlier"), F.lit(before).cast("bigint")) - F.lit(late_after_ms))
-        tagged = valid.join(F.broadcast(bounds.select("source_file", "bound")), "source_file", "left").withColumn(
-            "late", F.coalesce(F.col("epoch_ms") < F.col("bound"), F.lit(False)))
-        late = tagged.where("late").select("gisjoin", "aqi", "epoch_ms", "source_file")
-        kept = tagged.where(~F.col("late"))
-        partial = kept.groupBy("gisjoin", utc_date("epoch_ms").alias("date")).agg(
+        bounds = (files.withColumn("earlier", F.max("fmax").over(order))
+                  .withColumn("bound", F.greatest(F.col("earlier"), F.lit(before).cast("bigint"))
+                              - F.lit(late_after_ms))
+                  .persist())
+        tagged = (valid.join(F.broadcast(bounds.select("source_file", "bound")), "source_file", "left")
+                  .withColumn("late", F.coalesce(F.col("epoch_ms") < F.col("bound"), F.lit(False)))
+                  .persist())
+        _write_batch_partition(tagged.where("late").select("gisjoin", "aqi", "epoch_ms", "source_file"),
+                               late_dir, batch_id)
+        partial = tagged.where(~F.col("late")).groupBy("gisjoin", utc_date("epoch_ms").alias("date")).agg(
             F.sum(F.col("aqi").cast("bigint")).alias("aqi_sum"), F.count(F.lit(1)).alias("readings"))
-        _write_batch_partition(late, late_dir, batch_id)
         _write_batch_partition(partial, part_dir, batch_id)
-        hw = valid.agg(F.max("epoch_ms").alias("m")).collect()[0]["m"]
-        high = max(v for v in (hw, before) if v is not None) if (hw is not None or before is not None) else None
-        _write_batch_partition(spark.createDataFrame([(high,)], "high_water bigint"), state_dir, batch_id)
-        valid.unpersist()
+        high = bounds.agg(F.greatest(F.max("fmax"), F.lit(before).cast("bigint")).alias("high_water"))
+        _write_batch_partition(high.coalesce(1), state_dir, batch_id)
+        for df in (tagged, bounds, rows):
+            df.unpersist()
 
     return _run(stream.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint_dir), available_now)
 
