@@ -28,6 +28,7 @@ def main(argv: list[str] | None = None) -> None:
     job("clean-readings-strict", "raw", "out")
     job("clean-json-exports", "exports", "out", "quarantine")
     job("clean-locations", "features", "out")
+    job("clean-location-exports", "exports", "out")
     job("upsert-locations", "features", "table")
     job("readings-by-year", "raw", "out")
     job("weekday-profile", "raw", "out")
@@ -54,6 +55,8 @@ def main(argv: list[str] | None = None) -> None:
         ingest.clean_json_exports_job(spark, a.exports, a.out, a.quarantine)
     elif a.job == "clean-locations":
         ingest.clean_locations_job(spark, a.features, a.out)
+    elif a.job == "clean-location-exports":
+        ingest.clean_location_exports_job(spark, a.exports, a.out)
     elif a.job == "upsert-locations":
         ingest.upsert_locations(spark, spark.read.parquet(a.features).select("GISJOIN", "properties", "source_file"),
                                 a.table)

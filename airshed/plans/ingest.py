@@ -84,6 +84,13 @@ def clean_json_exports_job(spark: SparkSession, reading_paths, out_path: str,
     return spark.read.parquet(out_path)
 
 
+def clean_location_exports_job(spark: SparkSession, feature_paths, out_path: str) -> DataFrame:
+    """Raw county feature JSON arrays (one file per state, or a glob) into the CSV dimension."""
+    loc = cleaning.flatten_features(files.read_raw_features(spark, feature_paths))
+    files.write_locations_csv(loc, out_path)
+    return files.read_locations_csv(spark, out_path)
+
+
 def readings_by_year_job(spark: SparkSession, raw_path: str, out_path: str) -> DataFrame:
     """Writes valid readings partitioned by UTC year; year filters then prune partitions.
 

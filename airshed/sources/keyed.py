@@ -9,7 +9,6 @@ stream batch merged, which makes a replayed batch a no-op.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 class KeyedTable:
@@ -65,6 +64,3 @@ class KeyedTable:
         (self.spark.createDataFrame([(v, last)], "version int, last_batch long").coalesce(1)
          .write.mode("overwrite").parquet(f"{self.path}/_current"))
 
-
-def empty_like(spark: SparkSession, df: DataFrame) -> DataFrame:
-    return spark.createDataFrame([], df.schema).select(*[F.col(c) for c in df.columns])

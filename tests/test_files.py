@@ -43,6 +43,18 @@ def test_raw_feature_state_from_encoded_name(spark, tmp_path):
                                                                          ("G3600020", "A+B")]
 
 
+def test_location_exports_job(spark, tmp_path):
+    d = tmp_path / "features"
+    d.mkdir()
+    # Made-up feature exports for two states, one of them with a space in its name.
+    for state, code, name in (("New York", "G3600010", "Alder"), ("Oro", "G7700010", "Bay, North")):
+        (d / f"linkedGeometry_{state}.json").write_text(json.dumps([
+            {"GISJOIN": code, "properties": {"NAME10": name, "NAMELSAD10": name + " County"}, "geometry": None}]))
+    got = ingest.clean_location_exports_job(spark, str(d), str(tmp_path / "out")).collect()
+    assert sorted(map(tuple, got)) == [("G3600010", "New York", "Alder", "Alder County"),
+                                       ("G7700010", "Oro", "Bay, North", "Bay, North County")]
+
+
 def test_locations_csv_keeps_every_character(spark, tmp_path):
     rows = [("G1", "New York", "St. Mary's ", "St. Mary's County"), ("G2", "Oro", "Véldreford, Ñu", None),
             ("G3", "Baja-Norte", '"Quoted"', ""), ("G4", "X", None, "Ümlaut Parish"), ("G4", "X", None, "Ümlaut Parish")]
