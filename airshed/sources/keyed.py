@@ -8,6 +8,7 @@ stream batch merged, which makes a replayed batch a no-op.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -20,8 +21,10 @@ class KeyedTable:
     def _pointer(self):
         try:
             rows = self.spark.read.parquet(f"{self.path}/_current").collect()
-        except Exception:
-            return None
+        except AnalysisException as e:
+            if "PATH_NOT_FOUND" in str(e):
+                return None
+            raise
         return rows[0] if rows else None
 
     def version(self) -> int | None:

@@ -168,3 +168,14 @@ def test_year_partitions_prune(spark, data_root, tmp_path):
     assert "2020" in part_filters
     lo, hi = 1577836800000, 1609459200000
     assert q.count() == q.where((F.col("epoch_ms") >= lo) & (F.col("epoch_ms") < hi)).count()
+
+
+def test_extremes_lines_over_data(spark, data_root):
+    from airshed.plans import ranking
+    d = f"{data_root}/sf0.01"
+    named = {(r["side"], r["gisjoin"]): r for r in ranking.named_extremes(spark, d).collect()}
+    lines = sorted(reports.extremes_report_lines(spark, d).collect(), key=lambda r: r["line_no"])
+    assert [(r["gisjoin"], r["side"]) for r in lines] == sorted((g, s) for s, g in named)
+    for r in lines:
+        x = named[(r["side"], r["gisjoin"])]
+        assert r["line"] == f"{x['avg_aqi']} {x['state']} {x['county'] or ''} "

@@ -106,3 +106,18 @@ def test_results_do_not_depend_on_partitioning(spark, parts):
     got = trends.weekly_max_change(trends.weekly_means(r)).collect()
     ref = trends.weekly_max_change(trends.weekly_means(readings(spark, rows))).collect()
     assert got == ref
+
+
+def test_results_do_not_depend_on_session_time_zone(spark, data_root):
+    from airshed.plans import profiles as P, trends as T
+    d = f"{data_root}/sf0.001"
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+        a = sorted(map(tuple, T.weekly_max_rise(spark, d).collect()))
+        b = sorted(map(tuple, P.county_daily_means(spark, d).collect()))
+        spark.conf.set("spark.sql.session.timeZone", "Pacific/Kiritimati")
+        assert sorted(map(tuple, T.weekly_max_rise(spark, d).collect())) == a
+        assert sorted(map(tuple, P.county_daily_means(spark, d).collect())) == b
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
