@@ -18,10 +18,13 @@ from airshed.sources.keyed import KeyedTable
 LATE_AFTER_MS = 2_592_000_000  # 30 days
 
 
-def _run(writer, available_now: bool = True):
-    q = (writer.trigger(availableNow=True) if available_now else writer).start()
-    q.awaitTermination()
-    return q
+def _run(writer, available_now: bool = True, interval: str = "1 minute"):
+    """Starts the query.  An available-now run is awaited; a continuous one is returned running."""
+    if available_now:
+        q = writer.trigger(availableNow=True).start()
+        q.awaitTermination()
+        return q
+    return writer.trigger(processingTime=interval).start()
 
 
 def _write_batch_partition(df: DataFrame, path: str, batch_id: int) -> None:
