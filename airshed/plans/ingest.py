@@ -30,20 +30,15 @@ def clean_readings_job(spark: SparkSession, raw_path: str, out_path: str,
                        quarantine_path: str | None = None) -> DataFrame:
     """Validates a raw Parquet export and writes the readings table and its quarantine.
 
-    The raw table is classified once, written to a staging table, and both
-    outputs are split from that staging copy, so the raw rows are scanned
-    and validated a single time.  Returns the written readings table.
+    The two outputs are written by two scans of the raw table.  Validation is
+    a narrow projection, so a second scan costs less than staging every
+    classified row and reading it back, and the quarantine scan writes only
+    the few rejected rows.  Returns the written readings table.
     """
     raw = spark.read.parquet(raw_path)
     quarantine_path = quarantine_path or f"{out_path.rstrip('/')}_quarantine"
-    staging = f"{out_path.rstrip('/')}_staging"
-    cleaning.classify(raw).drop("file_time").write.mode("overwrite").parquet(staging)
-    staged = spark.read.parquet(staging)
-    (staged.where(F.col("reason").isNull()).select("gisjoin", "aqi", "epoch_ms")
-     .write.mode("overwrite").parquet(out_path))
-    (staged.where(F.col("reason").isNotNull())
-     .select("gisjoin", "aqi_text", "epoch_text", "source_file", "reason")
-     .write.mode("overwrite").parquet(quarantine_path))
+    cleaning.valid_readings(raw).write.mode("overwrite").parquet(out_path)
+    cleaning.rejected_readings(raw).write.mode("overwrite").parquet(quarantine_path)
     return spark.read.parquet(out_path)
 
 
