@@ -69,13 +69,19 @@ def series_order(order: str = "time", periods: tuple[str, ...] = ("year", "week"
     raise ValueError(f"order must be one of {ORDERS}")
 
 
-def weekly_deltas(weekly: DataFrame, offset: int = 1, order: str = "time") -> DataFrame:
-    """Each week with the next observed week of its county and the change in mean."""
+def weekly_deltas(weekly: DataFrame, offset: int = 1, order: str = "time",
+                  with_position: bool = False) -> DataFrame:
+    """Each week with the next observed week of its county and the change in mean.
+
+    ``with_position`` adds ``pos``, the week's place in the series order,
+    computed in the same window so no second sort is needed.
+    """
     w = Window.partitionBy("gisjoin").orderBy(*series_order(order, ("year", "week")))
-    return (weekly
-            .withColumn("next_year", F.lead("year", offset).over(w))
-            .withColumn("next_week", F.lead("week", offset).over(w))
-            .withColumn("delta", F.lead("avg_aqi", offset).over(w) - F.col("avg_aqi")))
+    out = (weekly
+           .withColumn("next_year", F.lead("year", offset).over(w))
+           .withColumn("next_week", F.lead("week", offset).over(w))
+           .withColumn("delta", F.lead("avg_aqi", offset).over(w) - F.col("avg_aqi")))
+    return out.withColumn("pos", F.row_number().over(w)) if with_position else out
 
 
 def yearly_deltas(yearly: DataFrame, offset: int = 10) -> DataFrame:
@@ -116,16 +122,11 @@ def largest_positive(deltas: DataFrame, value: Column, order_keys: list[Column],
 
 def weekly_max_change(weekly: DataFrame, order: str = "time", direction: str = "rise") -> DataFrame:
     """Largest rise (or drop) between consecutive observed weeks, per county."""
-    deltas = weekly_deltas(weekly, 1, order).select(
+    deltas = weekly_deltas(weekly, 1, order, with_position=True).select(
         "gisjoin", F.col("year").alias("from_year"), F.col("week").alias("from_week"),
-        F.col("next_year").alias("to_year"), F.col("next_week").alias("to_week"), "delta")
-    if order == "text":
-        w = Window.partitionBy("gisjoin").orderBy(F.concat_ws(",", F.col("from_year").cast("string"),
-                                                               F.col("from_week").cast("string")))
-        deltas = deltas.withColumn("_pos", F.row_number().over(w))
-        keys = [F.col("_pos")]
-    else:
-        keys = [F.col("from_year"), F.col("from_week")]
+        F.col("next_year").alias("to_year"), F.col("next_week").alias("to_week"), "delta", "pos")
+    # The earliest pair in the series order wins a tie, for either order.
+    keys = [F.col("pos")]
     value = F.col("delta") if direction == "rise" else -F.col("delta")
     return largest_positive(deltas, value, keys, ["from_year", "from_week", "to_year", "to_week"], direction)
 
