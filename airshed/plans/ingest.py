@@ -1,10 +1,9 @@
 """Ingestion jobs: raw exports and CSV lines into typed tables, with quarantine.
 
 Jobs that write take their input and output paths as arguments.  Each write
-replaces the earlier output at that path, so a rerun is safe.  The
-``*_query`` style functions take ``(spark, tables_dir)`` and return the
-result; those that need files write them under a fresh folder of the
-session's checkpoint root.
+replaces the earlier output at that path, so a rerun is safe.  The functions
+further down take ``(spark, tables_dir)`` and return a result; those that
+need files write them under a fresh folder of the session's checkpoint root.
 """
 
 from __future__ import annotations

@@ -3,10 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from airshed.operators import ranking
-from airshed.plans.inputs import dimension, readings
+from airshed.plans.inputs import dimension, named_readings, readings
 from airshed.plans.sql import VALID
 
 
@@ -48,7 +47,6 @@ def county_rank_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def readings_named(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from airshed.plans.inputs import named_readings
     return named_readings(spark, tables_dir).select("gisjoin", "aqi", "epoch_ms", "state", "county")
 
 
@@ -126,7 +124,6 @@ SELECT gisjoin, aqi, epoch_ms, state, county FROM r JOIN dim USING (gisjoin)
 
 def state_rank_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     """League table of states per year by mean AQI, with the number of reporting counties."""
-    from airshed.plans.inputs import named_readings
     return ranking.state_rank_by_year(named_readings(spark, tables_dir))
 
 

@@ -10,7 +10,7 @@ from airshed.functions.formatting import shortest_decimal_py
 from airshed.operators import cleaning
 from airshed.plans import ingest, reports
 from airshed.sources import files
-from tests.helpers import ms, readings
+from tests.helpers import readings
 
 
 def test_raw_json_exports(spark, tmp_path):

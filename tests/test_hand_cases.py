@@ -1,7 +1,6 @@
 """Worked examples for boundaries, ties and series rules."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from airshed.operators import profiles, ranking, trends
 from tests.helpers import ms, readings
