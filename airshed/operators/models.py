@@ -53,7 +53,7 @@ def profile_clusters(profiles: DataFrame, k: int = 5, seed: int = 7, max_refine:
     Spark ML's k-means gives the first assignment.  Lloyd steps then run
     until no county changes cluster, so every county ends nearest to the
     mean of its own cluster.  Only the k centers (12 numbers each) come to
-    the driver between steps.
+    Spark's driver between steps.
     """
     for attempt in range(5):
         assembled = VectorAssembler(inputCols=MONTH_COLS, outputCol="features").transform(profiles)

@@ -37,7 +37,7 @@ def weekly_max_rise(spark: SparkSession, tables_dir: str, week_rule: str = "us",
     return trends.weekly_max_change(weekly, order, "rise")
 
 
-def weekly_max_rise_reference(spark: SparkSession, tables_dir: str) -> DataFrame:
+def weekly_max_rise_text_order(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Weekly rise with calendar-year buckets and text order of 'year,week'."""
     return weekly_max_rise(spark, tables_dir, "us", "calendar", "text")
 
@@ -137,7 +137,7 @@ WEEKLY_MAX_RISE_SQL = VALID + ", " + _WEEKLY + _max_change_sql(
 WEEKLY_MAX_DROP_SQL = VALID + ", " + _WEEKLY + _max_change_sql(
     "weekly", "year, week", "avg_aqi - lead(avg_aqi) OVER w", "drop")
 
-WEEKLY_MAX_RISE_REFERENCE_SQL = VALID + f""",
+WEEKLY_MAX_RISE_TEXT_ORDER_SQL = VALID + f""",
 weekly_cal AS (
   SELECT gisjoin, CAST(year(d) AS INTEGER) AS year, {US_WEEK} AS week, avg(aqi) AS avg_aqi FROM r GROUP BY 1, 2, 3
 )""" + _max_change_sql("weekly_cal", "CAST(year AS VARCHAR) || ',' || CAST(week AS VARCHAR)",

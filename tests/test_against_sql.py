@@ -40,7 +40,7 @@ CASES = {
     "decade_deltas": (trends.decade_deltas, trends.DECADE_DELTAS_SQL),
     "weekly_max_rise": (trends.weekly_max_rise, trends.WEEKLY_MAX_RISE_SQL),
     "weekly_max_drop": (trends.weekly_max_drop, trends.WEEKLY_MAX_DROP_SQL),
-    "weekly_max_rise_reference": (trends.weekly_max_rise_reference, trends.WEEKLY_MAX_RISE_REFERENCE_SQL),
+    "weekly_max_rise_text_order": (trends.weekly_max_rise_text_order, trends.WEEKLY_MAX_RISE_TEXT_ORDER_SQL),
     "weekly_max_rise_iso": (trends.weekly_max_rise_iso, trends.WEEKLY_MAX_RISE_ISO_SQL),
     "decade_max_rise": (trends.decade_max_rise, trends.DECADE_MAX_RISE_SQL),
     "decade_rise_by_calendar": (trends.decade_rise_by_calendar, trends.DECADE_RISE_BY_CALENDAR_SQL),
