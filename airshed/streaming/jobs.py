@@ -82,7 +82,9 @@ def weekday_profile_stream(stream: DataFrame, table_dir: str, checkpoint_dir: st
     table = KeyedTable(stream.sparkSession, table_dir, ["weekday"])
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        table.replace(batch, batch_id)
+        rows = batch.persist()
+        table.replace(rows, batch_id)
+        rows.unpersist()
 
     return _run(profile.writeStream.outputMode("complete").foreachBatch(sink)
                 .option("checkpointLocation", checkpoint_dir), available_now)
@@ -100,7 +102,9 @@ def yearly_means_stream(stream: DataFrame, table_dir: str, checkpoint_dir: str,
     table = KeyedTable(stream.sparkSession, table_dir, ["gisjoin", "year"])
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        table.upsert(batch, batch_id)
+        rows = batch.persist()
+        table.upsert(rows, batch_id)
+        rows.unpersist()
 
     return _run(means.writeStream.outputMode("update").foreachBatch(sink)
                 .option("checkpointLocation", checkpoint_dir), available_now)
@@ -118,7 +122,9 @@ def latest_reading_stream(stream: DataFrame, table_dir: str, checkpoint_dir: str
     table = KeyedTable(stream.sparkSession, table_dir, ["gisjoin"])
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        table.upsert(batch, batch_id)
+        rows = batch.persist()
+        table.upsert(rows, batch_id)
+        rows.unpersist()
 
     return _run(latest.writeStream.outputMode("update").foreachBatch(sink)
                 .option("checkpointLocation", checkpoint_dir), available_now)
