@@ -161,6 +161,14 @@ def readings_by_year_write(spark: SparkSession, tables_dir: str) -> DataFrame:
     return readings_by_year_job(spark, tables.table_path(tables_dir, "aqi_raw"), f"{out}/readings")
 
 
+def readings_in_year_stored(spark: SparkSession, tables_dir: str, year: int = 2020) -> DataFrame:
+    """One year's readings from the year-partitioned table, reading only that partition."""
+    out = work_dir(spark, "readings_in_year_stored")
+    readings_by_year_job(spark, tables.table_path(tables_dir, "aqi_raw"), f"{out}/readings")
+    return (read_readings_by_year(spark, f"{out}/readings").where(F.col("year") == year)
+            .select("gisjoin", "aqi", "epoch_ms"))
+
+
 def readings_csv_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = work_dir(spark, "readings_csv")
     readings = cleaning.valid_readings(tables.raw_readings(spark, tables_dir))

@@ -24,6 +24,7 @@ CASES = {
     "state_month_profile": (profiles.state_month_profile, profiles.STATE_MONTH_PROFILE_SQL),
     "state_year_means": (profiles.state_year_means, profiles.STATE_YEAR_MEANS_SQL),
     "readings_in_year": (ranking.readings_in_year, ranking.READINGS_IN_YEAR_SQL),
+    "readings_in_year_stored": (ingest.readings_in_year_stored, ranking.READINGS_IN_YEAR_SQL),
     "readings_named": (ranking.readings_named, ranking.READINGS_NAMED_SQL),
     "county_year_mean": (ranking.county_year_mean, ranking.COUNTY_YEAR_MEAN_SQL),
     "county_mean_order": (ranking.county_mean_order, ranking.COUNTY_MEAN_ORDER_SQL),
