@@ -179,3 +179,20 @@ def test_extremes_lines_over_data(spark, data_root):
     for r in lines:
         x = named[(r["side"], r["gisjoin"])]
         assert r["line"] == f"{x['avg_aqi']} {x['state']} {x['county'] or ''} "
+
+
+def test_json_exports_job_end_to_end(spark, tmp_path):
+    d = tmp_path / "exports"
+    d.mkdir()
+    # Made-up state exports; one repeated reading across two files and one bad AQI.
+    (d / "aqi_general_score.Oro.2020-01.raw_data.json").write_text(json.dumps([
+        {"GISJOIN": "G7700010", "aqi": 12, "epoch_time": {"$numberLong": "1577836800000"}},
+        {"GISJOIN": "G7700010", "aqi": "N/A", "epoch_time": {"$numberLong": "1577836800000"}},
+    ]))
+    (d / "aqi_general_score.Oro.2020-02.raw_data.json").write_text(json.dumps([
+        {"GISJOIN": "G7700010", "aqi": "12", "epoch_time": {"$numberLong": "1577836800000"}},
+    ]))
+    out = ingest.clean_json_exports_job(spark, str(d), str(tmp_path / "r"), str(tmp_path / "q"))
+    assert sorted(map(tuple, out.collect())) == [("G7700010", 12, 1577836800000)] * 2
+    q = spark.read.parquet(str(tmp_path / "q")).collect()
+    assert [(r["aqi_text"], r["reason"]) for r in q] == [("N/A", "bad_aqi")]
