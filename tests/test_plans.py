@@ -29,3 +29,14 @@ def test_rise_windows_share_the_county_partitioning(spark, data_root):
     p = trends.weekly_max_rise(spark, f"{data_root}/sf0.001")._jdf.queryExecution().sparkPlan().toString()
     assert "Window" in p
     assert "SinglePartition" not in p
+
+
+def test_dimension_broadcast_only_within_the_checked_size(spark):
+    from airshed.operators.joins import join_dimension
+    facts = spark.createDataFrame([("G1", 5), ("G2", 7)], "gisjoin string, aqi int")
+    dim = spark.createDataFrame([("G1", "S"), ("G2", "T"), ("G3", "U")], "gisjoin string, state string")
+    small = join_dimension(facts, dim, max_rows=10)._jdf.queryExecution().analyzed().toString()
+    big = join_dimension(facts, dim, max_rows=2)._jdf.queryExecution().analyzed().toString()
+    assert "broadcast" in small.lower()
+    assert "broadcast" not in big.lower()
+    assert sorted(map(tuple, join_dimension(facts, dim, max_rows=2).collect())) == [("G1", 5, "S"), ("G2", 7, "T")]
