@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airshed.llm import quality_classifier
+from airshed.llm import language_id, quality_classifier, toxicity
 from airshed.llm.labelled import in_fold
 
 
@@ -20,6 +20,21 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _with_verdict(quality_classifier.score(documents, model), folds=5, held_out=0, least=0.3)
 
 
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of every document, learned from two thirds of the labels."""
+    documents = _table(spark, tables_dir, "documents")
+    weights = toxicity.fit(documents, _table(spark, tables_dir, "labels"), folds=3, held_out=1)
+    return _with_verdict(toxicity.score(documents, weights), folds=3, held_out=1, least=0.7)
+
+
 def _with_verdict(scores: DataFrame, folds: int, held_out: int, least: float) -> DataFrame:
     return scores.select("doc_id", in_fold(F.col("doc_id"), folds, held_out).alias("held_out"), "score",
                          (F.col("score") >= least).cast("int").alias("predicted"))
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Language of every document, learned from three quarters of those with a known one."""
+    documents = _table(spark, tables_dir, "documents")
+    held_out = in_fold(F.col("doc_id"), 4, 2)
+    found = language_id.predict(documents, language_id.fit(documents, ~held_out))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "rejected")
