@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airshed.llm import language_id, quality_classifier, toxicity
+from airshed.llm import conversations, language_id, quality_classifier, secret_scan, toxicity
+from airshed.llm import host_rules as rules
 from airshed.llm.labelled import in_fold
 
 
@@ -38,3 +39,23 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     held_out = in_fold(F.col("doc_id"), 4, 2)
     found = language_id.predict(documents, language_id.fit(documents, ~held_out))
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "rejected")
+
+
+def host_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Measures and verdict of every document, by its own rules and by those of its host."""
+    return rules.judge(_table(spark, tables_dir, "documents"))
+
+
+def maximal_conversations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every conversation that isn't the beginning of a longer one, rendered for chat training."""
+    turns = _table(spark, tables_dir, "conversations")
+    return conversations.render(turns, conversations.maximal(turns))
+
+
+def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Secrets of every document: counts, a digest of the pattern finds, and all spans."""
+    found = secret_scan.find(_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    count = lambda kind: F.size(F.filter("spans", lambda s: s.kind == kind)).cast("long").alias(f"n_{kind}")
+    base = F.filter("spans", lambda s: s.kind != "entropy")
+    return found.select("doc_id", count("assign"), count("access"), count("hex"),
+                        F.sha2(secret_scan.listed(base), 256).alias("base_sha256"), secret_scan.listed(F.col("spans")).alias("spans"))
