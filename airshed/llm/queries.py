@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airshed.llm import conversations, language_id, quality_classifier, secret_scan, toxicity
+from airshed.llm import conversations, encoding, language_id, packing, quality_classifier, secret_scan, toxicity, vector_search
 from airshed.llm import host_rules as rules
 from airshed.llm.labelled import in_fold
 
@@ -59,3 +61,22 @@ def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     base = F.filter("spans", lambda s: s.kind != "entropy")
     return found.select("doc_id", count("assign"), count("access"), count("hex"),
                         F.sha2(secret_scan.listed(base), 256).alias("base_sha256"), secret_scan.listed(F.col("spans")).alias("spans"))
+
+
+def packed_documents(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Where the ids of every document lie in training sequences of 2048 ids."""
+    return packing.pack(_table(spark, tables_dir, "documents"), _vocabulary(tokenizer_dir))
+
+
+def encoded_documents(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Digests of the ids of every document and of the text that they decode to."""
+    return encoding.digests(_table(spark, tables_dir, "documents"), _vocabulary(tokenizer_dir))
+
+
+def _vocabulary(tokenizer_dir: str | None) -> str:
+    return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 best matches of every twentieth vector among all others."""
+    return vector_search.search(_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 20 == 0)
