@@ -148,3 +148,12 @@ def score(documents: DataFrame, model: QualityModel) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(model.scores(batch["text"]))], ["doc_id", "score"])
 
     return documents.select("doc_id", "text").mapInArrow(scored, "doc_id long, score double")
+
+
+def only_good(documents: DataFrame, model: QualityModel, least: float = 0.3) -> DataFrame:
+    """The rows that score ``least`` or more, with all their columns. Needs no shuffle."""
+    def good(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(model.scores(batch["text"]) >= least))
+
+    return documents.mapInArrow(good, documents.schema)

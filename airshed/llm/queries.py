@@ -7,7 +7,17 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airshed.llm import conversations, encoding, language_id, packing, quality_classifier, secret_scan, toxicity, vector_search
+from airshed.llm import (
+    conversations,
+    encoding,
+    language_id,
+    near_duplicates,
+    packing,
+    quality_classifier,
+    secret_scan,
+    toxicity,
+    vector_search,
+)
 from airshed.llm import host_rules as rules
 from airshed.llm.labelled import in_fold
 
@@ -80,3 +90,8 @@ def _vocabulary(tokenizer_dir: str | None) -> str:
 def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 best matches of every twentieth vector among all others."""
     return vector_search.search(_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def near_duplicate_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document with the class of near copies that it belongs to."""
+    return near_duplicates.classes(_table(spark, tables_dir, "documents"))

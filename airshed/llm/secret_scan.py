@@ -101,3 +101,14 @@ def redact(text: Column, spans: Column, mark: str = "[secret]") -> Column:
         F.struct(s.end.alias("at"), F.concat(a.out, F.substring(text, a.at + 1, s.start - a.at), F.lit(mark)).alias("out")))
     redacted = F.aggregate(spans, start, step, lambda a: F.concat(a.out, F.substring(text, a.at + 1, F.length(text))))
     return F.when(F.size(spans) > 0, redacted).otherwise(text)
+
+
+def without_secrets(documents: DataFrame) -> DataFrame:
+    """All rows, with secrets replaced by a mark and ``n_chars``, if there, counted anew for changed texts."""
+    found = find(documents.select(F.struct("*").alias("row"), F.col("text")))
+    text = F.when(F.size("spans") > 0, redact(F.col("text"), F.col("spans"))).otherwise(F.col("text"))
+    changed = {"text": text}
+    if "n_chars" in documents.columns:
+        kind = documents.schema["n_chars"].dataType
+        changed["n_chars"] = F.when(F.size("spans") > 0, F.length(text).cast(kind)).otherwise(F.col("row.n_chars"))
+    return found.select(*(changed.get(c, F.col("row").getField(c)).alias(c) for c in documents.columns))

@@ -227,3 +227,12 @@ def score(documents: DataFrame, w: Weights | None) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(scores(w, batch["text"]))], ["doc_id", "score"])
 
     return documents.select("doc_id", "text").mapInArrow(scored, "doc_id long, score double")
+
+
+def without_toxic(documents: DataFrame, w: Weights | None, least: float = 0.7) -> DataFrame:
+    """The rows that score below ``least``, with all their columns. Needs no shuffle."""
+    def harmless(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(scores(w, batch["text"]) < least))
+
+    return documents.mapInArrow(harmless, documents.schema)
