@@ -10,9 +10,9 @@ register keeps the earliest one. Two texts agree in a register with the probabil
 overlap. Points come in order of time, so drawing stops when no register can change.
 
 Equal texts are brought together first, so each different text is handled once. Texts that agree
-in a band of registers meet in a bucket. There, each is compared with the smallest id; this joins
-large groups without comparing all pairs. Then texts that share a bucket but are still in
-different classes are compared with each other.
+in a band of registers meet in a bucket. There, each is compared with the best connected one; this
+joins large groups without comparing all pairs. Texts that share a bucket but are still in different
+classes are then compared if they also share one of their rarest runs.
 
 Null texts and texts without words are like no other text. Rows with one id are one document.
 """
@@ -34,6 +34,8 @@ OVERLAP = 0.8
 #: A pair with an overlap of 0.8 misses all 20 buckets once in 40,000 times.
 BANDS, ROWS = 20, 4
 REGISTERS = BANDS * ROWS
+#: Groups of runs that are counted to tell rare ones from common ones.
+_GROUPS = 1 << 18
 #: Of the first 64 registers' last bits, so many differ at most. An overlap of 0.8 gives 6.4 on average.
 _MOST_BITS = 20
 
@@ -136,13 +138,11 @@ def _overlaps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch["a"], batch["b"]], ["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
 
-def _verified(documents: DataFrame, pairs: DataFrame) -> DataFrame:
+def _verified(runs_of: DataFrame, pairs: DataFrame) -> DataFrame:
     """The pairs (a, b) whose texts overlap enough."""
-    involved = pairs.select("a").union(pairs.select("b")).distinct().withColumnRenamed("a", "doc_id")
-    runs_of = (documents.join(involved, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-               .mapInArrow(_shingles, "doc_id long, runs binary"))
     a, b = (runs_of.select(F.col("doc_id").alias(k), F.col("runs").alias(f"runs_{k}")) for k in "ab")
-    return pairs.join(b, "b").join(a, "a").select("a", "b", "runs_a", "runs_b").mapInArrow(_overlaps, "a long, b long")
+    return (pairs.join(b, "b").join(a, "a").select("a", "b", "runs_a", "runs_b")
+            .mapInArrow(_overlaps, "a long, b long").checkpoint())
 
 
 def _may_overlap(size_a: Column, bits_a: Column, size_b: Column, bits_b: Column) -> Column:
@@ -169,6 +169,69 @@ def components(links: DataFrame) -> DataFrame:
         before = now
 
 
+def _stars(met: DataFrame) -> DataFrame:
+    """Pairs of each member of a bucket with its centre: the member that meets most others in all buckets.
+
+    The text that copies were made from is nearer to each copy than copies are to each other.
+    """
+    degree = met.groupBy("doc_id").agg(F.sum("n").alias("degree"))
+    centre = (met.join(degree, "doc_id").groupBy("bucket")
+              .agg(F.max_by(F.struct("doc_id", "size", "bits"), F.struct("degree", -F.col("doc_id"))).alias("c")))
+    near = _may_overlap(F.col("size"), F.col("bits"), F.col("c.size"), F.col("c.bits"))
+    return (met.join(centre, "bucket").where((F.col("doc_id") != F.col("c.doc_id")) & near)
+            .select(F.least("doc_id", "c.doc_id").alias("a"), F.greatest("doc_id", "c.doc_id").alias("b")).distinct())
+
+
+def _apart(met: DataFrame, found: DataFrame) -> DataFrame:
+    """(doc_id, class) of texts that share a bucket with a text of another class."""
+    placed = met.select("bucket", "doc_id").join(found, "doc_id", "left").withColumn("class", F.coalesce("class", "doc_id"))
+    apart = placed.groupBy("bucket").agg(F.min("class").alias("x"), F.max("class").alias("y")).where("x < y")
+    return placed.join(apart.select("bucket"), "bucket", "left_semi").select("doc_id", "class").distinct()
+
+
+def _rest(runs_of: DataFrame, members: DataFrame) -> DataFrame:
+    """All pairs (a, b) of different classes that can overlap enough.
+
+    Whatever order the runs are put in, two texts that overlap by 0.8 share one of the first fifth
+    of their runs. With rare runs first, a passage that many texts hold brings no pairs about. How
+    rare a run is comes from a table of fixed size that counts groups of runs.
+    """
+    held = runs_of.join(members, "doc_id").checkpoint()
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(_GROUPS, np.int64)
+        for batch in batches:
+            for x in batch["runs"]:
+                np.add.at(total, np.frombuffer(x.as_buffer(), np.uint32) % _GROUPS, 1)
+        some = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(total[some])], ["part", "n"])
+
+    counted = held.select("runs").mapInArrow(count, "part long, n long").groupBy("part").agg(F.sum("n").alias("n")).toArrow()
+    often = np.zeros(_GROUPS, np.int64)
+    often[counted["part"].to_numpy()] = counted["n"].to_numpy()
+
+    def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            parts, sizes = [np.empty(0, np.uint32)], []
+            for x in batch["runs"]:
+                run = np.frombuffer(x.as_buffer(), np.uint32)
+                some = len(run) - int(np.ceil(OVERLAP * len(run) - 1e-9)) + 1
+                parts.append(run[np.lexsort((run, often[run % _GROUPS]))[:some]])
+                sizes.append(len(run))
+            row = np.repeat(np.arange(len(sizes)), [len(x) for x in parts[1:]])
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(parts).astype(np.int64)), batch["doc_id"].take(pa.array(row)),
+                                              batch["class"].take(pa.array(row)), pa.array(np.array(sizes, np.int64)[row])],
+                                             ["run", "doc_id", "class", "size"])
+
+    first = held.select("doc_id", "class", "runs").mapInArrow(rarest, "run long, doc_id long, class long, size long")
+    mixed = first.groupBy("run").agg(F.min("class").alias("x"), F.max("class").alias("y")).where("x < y").select("run")
+    first = first.join(mixed, "run", "left_semi").checkpoint()
+    other = first.select("run", *(F.col(c).alias(f"{c}_b") for c in ("doc_id", "class", "size")))
+    return (first.join(other, "run").where("doc_id < doc_id_b and class <> class_b")
+            .where(F.least("size", "size_b") >= OVERLAP * F.greatest("size", "size_b"))
+            .select(F.col("doc_id").alias("a"), F.col("doc_id_b").alias("b")).distinct())
+
+
 def classes(documents: DataFrame) -> DataFrame:
     """(doc_id, class_id, class_size) for each id; a document without near copies is a class of its own."""
     checkpoint_root(documents.sparkSession)
@@ -177,25 +240,17 @@ def classes(documents: DataFrame) -> DataFrame:
         _sign, "doc_id long, copy binary, size long, bits long, bands array<long>").checkpoint())
     first = signed.where("size > 0").groupBy("copy").agg(F.min_by(F.struct("doc_id", "size", "bits", "bands"), "doc_id").alias("t")).select("copy", "t.*")
     held = first.select(F.explode("bands").alias("bucket"), "doc_id", "size", "bits")
-    shared = (held.groupBy("bucket").agg(F.min(F.struct("doc_id", "size", "bits")).alias("least"), F.count("doc_id").alias("n"))
-              .where("n > 1").drop("n"))
+    shared = held.groupBy("bucket").agg(F.count("doc_id").alias("n")).where("n > 1")
     met = held.join(shared, "bucket").checkpoint()
-    near = _may_overlap(F.col("size"), F.col("bits"), F.col("least.size"), F.col("least.bits"))
-    stars = (met.where((F.col("doc_id") > F.col("least.doc_id")) & near)
-             .select(F.col("least.doc_id").alias("a"), F.col("doc_id").alias("b")).distinct().checkpoint())
-    links = _verified(documents, stars).checkpoint()
-    found = components(links)
-    # what shares a bucket and isn't in one class yet
-    placed = met.drop("least").join(found, "doc_id", "left").withColumn("class", F.coalesce("class", "doc_id"))
-    apart = placed.groupBy("bucket").agg(F.min("class").alias("x"), F.max("class").alias("y")).where("x < y").select("bucket")
-    left = placed.join(apart, "bucket", "left_semi")
-    right = left.select("bucket", *(F.col(c).alias(f"{c}_b") for c in ("doc_id", "size", "bits", "class")))
-    rest = (left.join(right, "bucket").where((F.col("doc_id") < F.col("doc_id_b")) & (F.col("class") != F.col("class_b"))
-                                             & _may_overlap(F.col("size"), F.col("bits"), F.col("size_b"), F.col("bits_b")))
-            .select(F.col("doc_id").alias("a"), F.col("doc_id_b").alias("b")).distinct().join(stars, ["a", "b"], "left_anti").checkpoint())
-    links = links.union(_verified(documents, rest))
+    # the texts move once; only runs of texts that share a bucket are kept for the comparisons
+    runs_of = (documents.join(met.select("doc_id").distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+               .mapInArrow(_shingles, "doc_id long, runs binary").checkpoint())
+    stars = _stars(met).checkpoint()
+    links = _verified(runs_of, stars)
+    rest = _rest(runs_of, _apart(met, components(links))).join(stars, ["a", "b"], "left_anti").checkpoint()
+    links = links.union(_verified(runs_of, rest))
     same_text = signed.join(first.select("copy", F.col("doc_id").alias("first")), "copy").select(F.col("first").alias("a"), F.col("doc_id").alias("b"))
-    named = components(links.union(same_text))
+    named = components(links.union(same_text).checkpoint())
     ids = signed.select("doc_id").distinct().join(named, "doc_id", "left").select("doc_id", F.coalesce("class", "doc_id").alias("class_id"))
     sizes = ids.groupBy("class_id").agg(F.count("doc_id").alias("class_size"))
     return ids.join(sizes, "class_id").select("doc_id", "class_id", "class_size")
