@@ -33,6 +33,8 @@ STRIDE = 36
 #: Hash buckets of words and character groups; the last one stands for "no word".
 BUCKETS = 1 << 15
 STATE = 16
+#: Steps of training, at least.
+LEAST_STEPS = 200
 #: Windows that go through the network at once.
 BATCH = 1024
 
@@ -186,6 +188,9 @@ def fit_windows(sample: np.ndarray, owner: np.ndarray, toxic: np.ndarray, passes
     word = np.where((sample == BUCKETS - 1).all(-1), len(one), word)
     w, draw = _start(), np.random.default_rng(seed)
     mean, square, step = {k: np.zeros_like(v) for k, v in w.items()}, {k: np.zeros_like(v) for k, v in w.items()}, 0
+    # few labels need more passes to move the weights as far
+    a_pass = 3 * int((toxic > 0).sum()) + int((toxic == 0).sum()) // 3 * 2
+    passes = max(passes, LEAST_STEPS * batch // max(a_pass, batch))
     share, late, mean_w = float(toxic.mean()), 0, {k: np.zeros_like(v) for k, v in w.items()}
     for turn in range(passes):
         # all toxic texts and, in turn, a third of the others
