@@ -18,6 +18,10 @@ from pyspark.sql import functions as F
 
 MS_PER_DAY = 86_400_000
 
+# Days of 400 years, and the days of 0001-01-01 and 9999-12-31 since 1970-01-01.
+_CYCLE_DAYS = 146_097
+_FIRST_DAY, _LAST_DAY = -719_162, 2_932_896
+
 # Full English day and month names, upper case, as the profiles print them.
 WEEKDAY_NAMES = ["SUNDAY", "MONDAY", "TUESDAY", "WEDNESDAY", "THURSDAY", "FRIDAY", "SATURDAY"]
 MONTH_NAMES = ["JANUARY", "FEBRUARY", "MARCH", "APRIL", "MAY", "JUNE", "JULY",
@@ -30,13 +34,21 @@ def _col(c: Column | str) -> Column:
 
 def epoch_day(epoch_ms: Column | str) -> Column:
     """Whole days since 1970-01-01 UTC, rounded down (also for negative epochs)."""
-    ms = _col(epoch_ms)
-    return F.call_function("div", ms - F.pmod(ms, F.lit(MS_PER_DAY)), F.lit(MS_PER_DAY)).cast("int")
+    ms, day = _col(epoch_ms), F.lit(MS_PER_DAY)
+    return F.call_function("div", ms, day) - F.when(ms % day < 0, 1).otherwise(0)
 
 
 def utc_date(epoch_ms: Column | str) -> Column:
-    """UTC calendar date of an epoch in milliseconds."""
-    return F.date_from_unix_date(epoch_day(epoch_ms))
+    """UTC calendar date of an epoch in milliseconds.
+
+    The calendar repeats every 400 years. A day outside the years 1 to 9999, which a date can't
+    hold, becomes the same day of the cycle that ends with 9999. Its weekday, month and week are
+    right, and it never falls into a year that has real readings.
+    """
+    day = epoch_day(epoch_ms)
+    held = F.when(day.between(_FIRST_DAY, _LAST_DAY), day).otherwise(
+        F.pmod(day - (_LAST_DAY + 1), F.lit(_CYCLE_DAYS)) + (_LAST_DAY + 1 - _CYCLE_DAYS))
+    return F.date_from_unix_date(held.cast("int"))
 
 
 def weekday_name(d: Column | str) -> Column:

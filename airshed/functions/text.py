@@ -11,11 +11,12 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
+INTEGER_TEXT = r"^[+-]?[0-9]+\z"
 
 # A comma that is followed by an even number of double quotes lies outside
 # any quoted field, so it separates two CSV fields.
-_CSV_SEPARATOR = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# Possessive repeats keep the matcher from stacking up on long fields.
+_CSV_SEPARATOR = r',(?=[^"]*+(?:"[^"]*+"[^"]*+)*+\z)'
 
 
 def parse_int(text: Column, type_name: str = "int") -> Column:
@@ -41,7 +42,7 @@ def csv_fields(line: Column) -> Column:
     quoted = F.transform(
         F.split(line, _CSV_SEPARATOR, -1),
         lambda f: F.when(
-            f.rlike(r'^"(?:[^"]|"")*"$'),
+            f.rlike(r'^"[^"]*+(?:""[^"]*+)*+"\z'),
             F.regexp_replace(F.substring(f, F.lit(2), F.length(f) - 2), '""', '"'),
         ).otherwise(f),
     )

@@ -7,6 +7,8 @@ grouped aggregates and county-partitioned windows as the other jobs.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
@@ -47,7 +49,7 @@ def _centroids(assigned: DataFrame, k: int) -> list[list[float]] | None:
     return [by[i] for i in range(k)]
 
 
-def profile_clusters(profiles: DataFrame, k: int = 5, seed: int = 7, max_refine: int = 50) -> DataFrame:
+def profile_clusters(profiles: DataFrame, k: int = 5, seed: int = 7) -> DataFrame:
     """Clusters counties by seasonal shape with k-means, refined to a fixed point.
 
     Spark ML's k-means gives the first assignment.  Lloyd steps then run
@@ -55,13 +57,15 @@ def profile_clusters(profiles: DataFrame, k: int = 5, seed: int = 7, max_refine:
     mean of its own cluster.  Only the k centers (12 numbers each) come to
     Spark's driver between steps.
     """
-    for attempt in range(5):
+    profiles = profiles.checkpoint()  # one row per county; every step below reads it again
+    k = min(k, profiles.select(*MONTH_COLS).distinct().count())
+    for attempt in count():
         assembled = VectorAssembler(inputCols=MONTH_COLS, outputCol="features").transform(profiles)
         model = KMeans(k=k, seed=seed + attempt, maxIter=100, tol=0.0, featuresCol="features",
                        predictionCol="cluster").fit(assembled)
         assigned = model.transform(assembled).select("gisjoin", *MONTH_COLS, F.col("cluster").cast("int"))
         assigned = assigned.checkpoint()
-        for _ in range(max_refine):
+        while True:
             centers = _centroids(assigned, k)
             if centers is None:
                 break
@@ -70,7 +74,6 @@ def profile_clusters(profiles: DataFrame, k: int = 5, seed: int = 7, max_refine:
             if moved.where(F.col("next") != F.col("cluster")).limit(1).count() == 0:
                 return assigned.select("gisjoin", "cluster")
             assigned = moved.select("gisjoin", *MONTH_COLS, F.col("next").alias("cluster"))
-    raise RuntimeError("k-means did not reach a stable assignment with all clusters non-empty")
 
 
 FORECAST_FEATURES = ["lag1", "mean4", "mean13", "mean52", "mean_all", "season"]

@@ -15,7 +15,7 @@ def duplicate_readings(typed: DataFrame) -> DataFrame:
     ``typed`` holds valid readings with their ``source_file``.
     """
     return (typed.groupBy("gisjoin", "epoch_ms", "aqi")
-            .agg(F.count(F.lit(1)).alias("copies"), F.countDistinct("source_file").alias("files"))
+            .agg(F.count(F.lit(1)).alias("copies"), F.size(F.collect_set("source_file")).cast("bigint").alias("files"))
             .where(F.col("copies") > 1))
 
 

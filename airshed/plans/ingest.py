@@ -88,12 +88,11 @@ def clean_location_exports_job(spark: SparkSession, feature_paths, out_path: str
 def readings_by_year_job(spark: SparkSession, raw_path: str, out_path: str) -> DataFrame:
     """Writes valid readings partitioned by UTC year; year filters then prune partitions.
 
-    Rows are range-partitioned on (year, epoch_ms) before the write.  The
-    sampled ranges keep tasks even however large one year is, and each
-    task's rows fall in one or two year folders, so few files are made.
+    Rows are brought together by year, and adaptive execution splits a large
+    year over several tasks, even if all its readings share one time.
     """
     r = cleaning.valid_readings(spark.read.parquet(raw_path)).withColumn("year", F.year(utc_date("epoch_ms")))
-    r.repartitionByRange("year", "epoch_ms").write.mode("overwrite").partitionBy("year").parquet(out_path)
+    r.hint("rebalance", "year").write.mode("overwrite").partitionBy("year").parquet(out_path)
     return read_readings_by_year(spark, out_path)
 
 

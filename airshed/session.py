@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -54,12 +53,9 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def work_dir(spark: SparkSession, name: str) -> str:
-    """A new, unique folder under the checkpoint root for one run of a job."""
+    """The path of a new, unique folder under the checkpoint root for one run of a job."""
     root = checkpoint_root(spark)
-    path = f"{root}/airshed/{name}/{uuid.uuid4().hex}"
-    if path.startswith("/") or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
-    return path
+    return f"{root}/airshed/{name}/{uuid.uuid4().hex}"
 
 
 def shared_dir(spark: SparkSession, name: str) -> str:

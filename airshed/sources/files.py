@@ -47,8 +47,8 @@ def _csv_writer(df: DataFrame):
 _EMPTY_MARK = "\u0000airshed-empty\u0000"
 
 
-def _csv_read(spark: SparkSession, schema, path: str) -> DataFrame:
-    df = (spark.read.schema(schema).option("header", False).option("mode", "FAILFAST")
+def _csv_read(spark: SparkSession, schema, path: str, line_breaks: bool = False) -> DataFrame:
+    df = (spark.read.schema(schema).option("multiLine", line_breaks).option("header", False).option("mode", "FAILFAST")
           .option("encoding", "UTF-8").option("escape", '"')
           .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
           .option("emptyValue", _EMPTY_MARK).option("enforceSchema", True).csv(path))
@@ -68,12 +68,15 @@ def read_readings_csv(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_locations_csv(locations: DataFrame, path: str) -> None:
-    """Headerless ``gisjoin,state,county,county_full`` CSV in UTF-8."""
-    _csv_writer(locations.select("gisjoin", "state", "county", "county_full")).csv(path)
+    """Headerless ``gisjoin,state,county,county_full`` CSV in UTF-8, in files of bounded size.
+
+    Names may hold line breaks, so a reader can't split a file.
+    """
+    _csv_writer(locations.select("gisjoin", "state", "county", "county_full")).option("maxRecordsPerFile", 1_000_000).csv(path)
 
 
 def read_locations_csv(spark: SparkSession, path: str) -> DataFrame:
-    return _csv_read(spark, schemas.LOCATIONS, path)
+    return _csv_read(spark, schemas.LOCATIONS, path, line_breaks=True)
 
 
 def yearly_stage_lines(yearly: DataFrame) -> DataFrame:

@@ -8,6 +8,8 @@ its results in the output folders.  ``read_*`` functions read them back.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -27,15 +29,21 @@ def _run(writer, available_now: bool = True, interval: str = "1 minute"):
     return writer.trigger(processingTime=interval).start()
 
 
-def _write_batch_partition(df: DataFrame, path: str, batch_id: int) -> None:
-    """Writes one batch's rows as partition ``batch=<id>``; a replay overwrites it."""
-    (df.withColumn("batch", F.lit(batch_id)).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(path))
+def _stream_id(spark: SparkSession, checkpoint_dir: str) -> str:
+    """The id that Spark keeps in a checkpoint; another checkpoint numbers its batches from 0 again."""
+    text = spark.read.text(f"{checkpoint_dir}/metadata").first()[0]
+    return json.loads(text)["id"]
+
+
+def _write_batch(df: DataFrame, path: str, stream: str, batch_id: int) -> None:
+    """Writes one batch's rows into a folder of its own; only a replay of that batch overwrites it."""
+    df.write.mode("overwrite").parquet(f"{path}/stream-{stream}/batch-{batch_id}")
 
 
 def _read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
     try:
-        return spark.read.parquet(path).drop("batch")
+        # rows of a plain table in the same folder belong to it too
+        return spark.read.schema(schema).option("recursiveFileLookup", True).parquet(path)
     except Exception as e:
         if "PATH_NOT_FOUND" in str(e) or "UNABLE_TO_INFER_SCHEMA" in str(e):
             return spark.createDataFrame([], schema)
@@ -50,11 +58,11 @@ def clean_readings_stream(stream: DataFrame, readings_dir: str, quarantine_dir:
     cols = ["gisjoin", "aqi", "epoch_ms"] + (["source_file"] if keep_source_file else [])
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        classified = cleaning.classify(batch).persist()
-        _write_batch_partition(classified.where(F.col("reason").isNull()).select(*cols), readings_dir, batch_id)
-        _write_batch_partition(classified.where(F.col("reason").isNotNull())
+        classified, stream_id = cleaning.classify(batch).persist(), _stream_id(batch.sparkSession, checkpoint_dir)
+        _write_batch(classified.where(F.col("reason").isNull()).select(*cols), readings_dir, stream_id, batch_id)
+        _write_batch(classified.where(F.col("reason").isNotNull())
                                .select("gisjoin", "aqi_text", "epoch_text", "source_file", "reason"),
-                               quarantine_dir, batch_id)
+                               quarantine_dir, stream_id, batch_id)
         classified.unpersist()
 
     return _run(stream.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint_dir), available_now)
@@ -83,7 +91,7 @@ def weekday_profile_stream(stream: DataFrame, table_dir: str, checkpoint_dir: st
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         rows = batch.persist()
-        table.replace(rows, batch_id)
+        table.replace(rows, _stream_id(batch.sparkSession, checkpoint_dir), batch_id)
         rows.unpersist()
 
     return _run(profile.writeStream.outputMode("complete").foreachBatch(sink)
@@ -103,7 +111,7 @@ def yearly_means_stream(stream: DataFrame, table_dir: str, checkpoint_dir: str,
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         rows = batch.persist()
-        table.upsert(rows, batch_id)
+        table.upsert(rows, _stream_id(batch.sparkSession, checkpoint_dir), batch_id)
         rows.unpersist()
 
     return _run(means.writeStream.outputMode("update").foreachBatch(sink)
@@ -123,7 +131,7 @@ def latest_reading_stream(stream: DataFrame, table_dir: str, checkpoint_dir: str
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         rows = batch.persist()
-        table.upsert(rows, batch_id)
+        table.upsert(rows, _stream_id(batch.sparkSession, checkpoint_dir), batch_id)
         rows.unpersist()
 
     return _run(latest.writeStream.outputMode("update").foreachBatch(sink)
@@ -158,9 +166,10 @@ def daily_means_watermark_stream(stream: DataFrame, out_dir: str, checkpoint_dir
     def sink(batch: DataFrame, batch_id: int) -> None:
         rows = batch.persist()
         valid = _valid(rows)
-        prev = _read_batches(spark, state_dir, "high_water bigint, batch int")
-        if "batch" in prev.columns:
-            prev = prev.where(F.col("batch") < batch_id)
+        stream_id = _stream_id(spark, checkpoint_dir)
+        # a replayed batch must not see the mark that it left itself
+        prev = _read_batches(spark, state_dir, "high_water bigint, stream string, batch bigint").where(
+            (F.col("stream") != stream_id) | (F.col("batch") < batch_id))
         before = prev.agg(F.max("high_water").alias("hw")).collect()[0]["hw"]
         # One row per export file of this batch; its size is bounded by the files per trigger.
         files = (rows.select("source_file", "file_time").distinct()
@@ -173,13 +182,14 @@ def daily_means_watermark_stream(stream: DataFrame, out_dir: str, checkpoint_dir
         tagged = (valid.join(F.broadcast(bounds.select("source_file", "bound")), "source_file", "left")
                   .withColumn("late", F.coalesce(F.col("epoch_ms") < F.col("bound"), F.lit(False)))
                   .persist())
-        _write_batch_partition(tagged.where("late").select("gisjoin", "aqi", "epoch_ms", "source_file"),
-                               late_dir, batch_id)
+        _write_batch(tagged.where("late").select("gisjoin", "aqi", "epoch_ms", "source_file"),
+                               late_dir, stream_id, batch_id)
         partial = tagged.where(~F.col("late")).groupBy("gisjoin", utc_date("epoch_ms").alias("date")).agg(
             F.sum(F.col("aqi").cast("bigint")).alias("aqi_sum"), F.count(F.lit(1)).alias("readings"))
-        _write_batch_partition(partial, part_dir, batch_id)
-        high = bounds.agg(F.greatest(F.max("fmax"), F.lit(before).cast("bigint")).alias("high_water"))
-        _write_batch_partition(high.coalesce(1), state_dir, batch_id)
+        _write_batch(partial, part_dir, stream_id, batch_id)
+        high = bounds.agg(F.greatest(F.max("fmax"), F.lit(before).cast("bigint")).alias("high_water"),
+                          F.lit(stream_id).alias("stream"), F.lit(batch_id).cast("bigint").alias("batch"))
+        _write_batch(high.coalesce(1), state_dir, stream_id, batch_id)
         for df in (tagged, bounds, rows):
             df.unpersist()
 

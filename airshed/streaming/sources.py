@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from airshed import schemas
 
@@ -18,11 +19,15 @@ def export_stream(spark: SparkSession, landing_dir: str, files_per_batch: int =
     are taken oldest first by modification time; ``maxFileAge`` is lifted so
     a backlog of old files is never skipped.
     """
-    reader = (spark.readStream.schema(schemas.RAW_READING_WITH_FILE)
+    json = fmt == "json"
+    reader = (spark.readStream.schema(schemas.RAW_READING if json else schemas.RAW_READING_WITH_FILE)
               .option("maxFilesPerTrigger", files_per_batch)
               .option("maxFileAge", "36500d")
               .option("latestFirst", False))
-    if fmt == "json":
+    if json:
         reader = reader.option("multiLine", True)
     df = reader.format(fmt).load(landing_dir)
+    if json:  # the text of an export doesn't hold its own name
+        df = df.select("*", F.col("_metadata.file_name").alias("source_file"),
+                       F.col("_metadata.file_modification_time").alias("file_time"))
     return df.select(*[f.name for f in schemas.RAW_READING_WITH_FILE.fields])
