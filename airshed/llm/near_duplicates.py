@@ -38,6 +38,8 @@ REGISTERS = BANDS * ROWS
 _GROUPS = 1 << 18
 #: Of the first 64 registers' last bits, so many differ at most. An overlap of 0.8 gives 6.4 on average.
 _MOST_BITS = 20
+#: Bits of a text's parity marks; runs that only one of two texts holds flip at most one each.
+_MARKS = 512
 
 
 def runs(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
@@ -149,6 +151,21 @@ def _may_overlap(size_a: Column, bits_a: Column, size_b: Column, bits_b: Column)
     return (F.least(size_a, size_b) >= OVERLAP * F.greatest(size_a, size_b)) & (F.bit_count(bits_a.bitwiseXOR(bits_b)) <= _MOST_BITS)
 
 
+def parity(run: np.ndarray) -> np.ndarray:
+    """``_MARKS`` bits as 64-bit integers: whether the number of runs that fall on each bit is odd."""
+    return np.packbits((np.bincount(run % _MARKS, minlength=_MARKS) & 1).astype(np.uint8)).view(np.int64)
+
+
+def _marks_allow(size_a: Column, marks_a: Column, size_b: Column, marks_b: Column) -> Column:
+    """False only if the texts surely overlap by less than ``OVERLAP``.
+
+    Each run that one text has and the other lacks changes one mark, so the marks differ in no more
+    places than the texts do. With that overlap, texts differ in a ninth of all their runs at most.
+    """
+    apart = sum(F.bit_count(marks_a[i].bitwiseXOR(marks_b[i])) for i in range(_MARKS // 64))
+    return apart <= (size_a + size_b) * ((1 - OVERLAP) / (1 + OVERLAP)) + 1e-6
+
+
 def components(links: DataFrame) -> DataFrame:
     """(doc_id, class): each id of a link and the smallest id that it is connected with.
 
@@ -194,7 +211,8 @@ def _rest(runs_of: DataFrame, members: DataFrame) -> DataFrame:
 
     Whatever order the runs are put in, two texts that overlap by 0.8 share one of the first fifth
     of their runs. With rare runs first, a passage that many texts hold brings no pairs about. How
-    rare a run is comes from a table of fixed size that counts groups of runs.
+    rare a run is comes from a table of fixed size that counts groups of runs. Pairs whose parity marks
+    differ too much are left out within the join, which loses none that overlap enough.
     """
     held = runs_of.join(members, "doc_id").checkpoint()
 
@@ -212,23 +230,27 @@ def _rest(runs_of: DataFrame, members: DataFrame) -> DataFrame:
 
     def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            parts, sizes = [np.empty(0, np.uint32)], []
+            parts, sizes, marks = [np.empty(0, np.uint32)], [], [np.empty(0, np.int64)]
             for x in batch["runs"]:
                 run = np.frombuffer(x.as_buffer(), np.uint32)
                 some = len(run) - int(np.ceil(OVERLAP * len(run) - 1e-9)) + 1
                 parts.append(run[np.lexsort((run, often[run % _GROUPS]))[:some]])
                 sizes.append(len(run))
+                marks.append(parity(run))
+            marks = pa.FixedSizeListArray.from_arrays(pa.array(np.concatenate(marks)), _MARKS // 64).cast(pa.list_(pa.int64()))
             row = np.repeat(np.arange(len(sizes)), [len(x) for x in parts[1:]])
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(parts).astype(np.int64)), batch["doc_id"].take(pa.array(row)),
-                                              batch["class"].take(pa.array(row)), pa.array(np.array(sizes, np.int64)[row])],
-                                             ["run", "doc_id", "class", "size"])
+                                              batch["class"].take(pa.array(row)), pa.array(np.array(sizes, np.int64)[row]),
+                                              marks.take(pa.array(row))],
+                                             ["run", "doc_id", "class", "size", "marks"])
 
-    first = held.select("doc_id", "class", "runs").mapInArrow(rarest, "run long, doc_id long, class long, size long")
+    first = held.select("doc_id", "class", "runs").mapInArrow(rarest, "run long, doc_id long, class long, size long, marks array<long>")
     mixed = first.groupBy("run").agg(F.min("class").alias("x"), F.max("class").alias("y")).where("x < y").select("run")
     first = first.join(mixed, "run", "left_semi").checkpoint()
-    other = first.select("run", *(F.col(c).alias(f"{c}_b") for c in ("doc_id", "class", "size")))
+    other = first.select("run", *(F.col(c).alias(f"{c}_b") for c in ("doc_id", "class", "size", "marks")))
     return (first.join(other, "run").where("doc_id < doc_id_b and class <> class_b")
             .where(F.least("size", "size_b") >= OVERLAP * F.greatest("size", "size_b"))
+            .where(_marks_allow(F.col("size"), F.col("marks"), F.col("size_b"), F.col("marks_b")))
             .select(F.col("doc_id").alias("a"), F.col("doc_id_b").alias("b")).distinct())
 
 
