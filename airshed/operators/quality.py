@@ -93,3 +93,13 @@ def counties_without_readings(dim: DataFrame, readings: DataFrame) -> DataFrame:
     """Dimension counties that no valid reading names exactly."""
     seen = readings.select("gisjoin").distinct()
     return dim.select("gisjoin", "state", "county").join(seen, "gisjoin", "left_anti")
+
+
+def first_deliveries(typed: DataFrame) -> DataFrame:
+    """Each distinct reading once, with the file that delivered it first.
+
+    ``typed`` holds valid readings with ``source_file`` and ``file_time``. Copies are merged before
+    the shuffle, so a reading that is repeated very often costs no more than any other.
+    """
+    return (typed.groupBy("gisjoin", "epoch_ms", "aqi").agg(F.min(F.struct("file_time", "source_file")).alias("first"))
+            .select("gisjoin", "epoch_ms", "aqi", "first.source_file", "first.file_time"))

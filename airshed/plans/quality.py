@@ -16,6 +16,11 @@ def duplicate_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.duplicate_readings(readings(spark, tables_dir, ("source_file",)))
 
 
+def readings_deduplicated(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each distinct reading once, so that repeated deliveries don't weigh on the means."""
+    return quality.first_deliveries(readings(spark, tables_dir, ("source_file", "file_time")))
+
+
 def county_name_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.name_collisions(locations(spark, tables_dir))
 
@@ -119,3 +124,8 @@ SELECT d AS date, upper(dayname(d)) AS weekday, upper(monthname(d)) AS month, CA
        CAST(weekofyear(d) AS INTEGER) AS iso_week, CAST(isoyear(d) AS INTEGER) AS iso_week_year
 FROM (SELECT DISTINCT d FROM r)
 """
+
+READINGS_DEDUPLICATED_SQL = VALID + """
+SELECT gisjoin, epoch_ms, aqi, source_file, file_time FROM r
+QUALIFY row_number() OVER (PARTITION BY gisjoin, epoch_ms, aqi ORDER BY file_time, source_file) = 1
+"""

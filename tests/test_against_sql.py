@@ -2,7 +2,7 @@
 
 import pytest
 
-from airshed.plans import ingest, profiles, quality, ranking, reports, statistics, trends
+from airshed.plans import health, ingest, profiles, quality, ranking, reports, statistics, trends
 from tests.compare import duck_rows, same_rows
 
 CASES = {
@@ -55,6 +55,11 @@ CASES = {
     "county_exceedance_days": (statistics.county_exceedance_days, statistics.COUNTY_EXCEEDANCE_DAYS_SQL),
     "state_rank_by_year": (ranking.state_rank_by_year, ranking.STATE_RANK_BY_YEAR_SQL),
     "duplicate_readings": (quality.duplicate_readings, quality.DUPLICATE_READINGS_SQL),
+    "readings_deduplicated": (quality.readings_deduplicated, quality.READINGS_DEDUPLICATED_SQL),
+    "pollution_episodes": (health.pollution_episodes, health.POLLUTION_EPISODES_SQL),
+    "county_design_values": (health.county_design_values, health.COUNTY_DESIGN_VALUES_SQL),
+    "month_departures": (health.month_departures, health.MONTH_DEPARTURES_SQL),
+    "county_report_card": (health.county_report_card, health.COUNTY_REPORT_CARD_SQL),
     "county_name_collisions": (quality.county_name_collisions, quality.COUNTY_NAME_COLLISIONS_SQL),
     "late_arrivals": (quality.late_arrivals, quality.LATE_ARRIVALS_SQL),
     "file_ingest_summary": (quality.file_ingest_summary, quality.FILE_INGEST_SUMMARY_SQL),
