@@ -36,6 +36,12 @@ def main(argv: list[str] | None = None) -> None:
     job("named-extremes", "raw", "features", "out", year=2020, k=10)
     job("weekly-max-rise", "raw", "stage", "out", week_rule="us", year_basis="week", order="time")
     job("decade-max-rise", "raw", "stage", "out", offset=10)
+    job("six-questions", "lines", "features", "out")
+    job("answer-weekday-profile", "readings", "out")
+    job("answer-month-profile", "readings", "out")
+    job("answer-extremes", "readings", "features", "out", year=2020, k=10)
+    job("answer-weekly-rise", "readings", "out")
+    job("answer-decade-rise", "readings", "out")
     job("weekly-forecast", "tables_dir", "model", "out")
     job("stream-readings", "landing", "out", "checkpoint", files_per_batch=1000)
     job("stream-yearly-means", "landing", "table", "checkpoint", files_per_batch=1000)
@@ -72,6 +78,18 @@ def main(argv: list[str] | None = None) -> None:
         jobs.weekly_max_rise_job(spark, a.raw, a.stage, a.out, a.week_rule, a.year_basis, a.order)
     elif a.job == "decade-max-rise":
         jobs.decade_max_rise_job(spark, a.raw, a.stage, a.out, a.offset)
+    elif a.job == "six-questions":
+        jobs.six_questions_job(spark, a.lines, a.features, a.out).write.mode("overwrite").parquet(f"{a.out}/answers")
+    elif a.job == "answer-weekday-profile":
+        jobs.answer_weekday_profile(jobs.stored_readings(spark, a.readings), a.out)
+    elif a.job == "answer-month-profile":
+        jobs.answer_month_profile(jobs.stored_readings(spark, a.readings), a.out)
+    elif a.job == "answer-extremes":
+        jobs.answer_extremes(jobs.stored_readings(spark, a.readings), jobs.county_names(spark, a.features), a.out, a.year, a.k)
+    elif a.job == "answer-weekly-rise":
+        jobs.answer_weekly_rise(jobs.stored_readings(spark, a.readings), f"{a.out}/stage", a.out)
+    elif a.job == "answer-decade-rise":
+        jobs.answer_decade_rise(jobs.stored_readings(spark, a.readings), f"{a.out}/stage", a.out)
     elif a.job == "weekly-forecast":
         models.weekly_forecast_job(spark, a.tables_dir, a.model).write.mode("overwrite").parquet(a.out)
     elif a.job == "stream-readings":

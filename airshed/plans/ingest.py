@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from airshed import schemas
 from airshed.functions.calendar import utc_date
 from airshed.operators import cleaning, csv_lines
 from airshed.session import work_dir
@@ -41,6 +42,14 @@ def clean_readings_job(spark: SparkSession, raw_path: str, out_path: str,
     return spark.read.parquet(out_path)
 
 
+def clean_csv_lines_job(spark: SparkSession, lines_path: str, out_path: str, quarantine_path: str) -> DataFrame:
+    """Headerless CSV lines, held in a table, into stored readings; rejected lines go to the quarantine."""
+    lines = spark.read.schema(schemas.CSV_LINES).parquet(lines_path)
+    csv_lines.csv_readings(lines).write.mode("overwrite").parquet(out_path)
+    csv_lines.csv_rejects(lines).write.mode("overwrite").parquet(quarantine_path)
+    return spark.read.parquet(out_path)
+
+
 def clean_readings_strict_job(spark: SparkSession, raw_path: str, out_path: str) -> DataFrame:
     """Writes the readings table only when every raw row is valid.
 
@@ -148,7 +157,9 @@ def locations_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def readings_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return csv_lines.csv_readings(tables.csv_lines(spark, tables_dir))
+    """Runs the job for CSV lines into a fresh folder and returns the written table."""
+    out = work_dir(spark, "readings_csv")
+    return clean_csv_lines_job(spark, tables.table_path(tables_dir, "aqi_csv_lines"), f"{out}/readings", f"{out}/quarantine")
 
 
 def readings_csv_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:

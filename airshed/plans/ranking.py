@@ -89,6 +89,10 @@ COUNTY_EXTREMES_SQL = VALID + ", " + _COUNTY_YEAR_MEAN + ", " + _EXTREMES + """
 SELECT side, gisjoin, avg_aqi FROM ext
 """
 
+EXTREMES_STAGE_SQL = VALID + ", " + _COUNTY_YEAR_MEAN + ", " + _EXTREMES + """
+SELECT CAST(row_number() OVER (ORDER BY side DESC, avg_aqi, gisjoin) AS INTEGER) AS line_no, side, gisjoin, avg_aqi FROM ext
+"""
+
 NAMED_EXTREMES_SQL = VALID + ", " + _COUNTY_YEAR_MEAN + ", " + _EXTREMES + """
 SELECT side, gisjoin, avg_aqi, state, county FROM ext JOIN dim USING (gisjoin)
 """

@@ -99,6 +99,13 @@ def yearly_stage_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     return files.read_yearly_stage(spark, out + "/stage")
 
 
+def extremes_stage_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The extremes of 2020 through their text stage, which the naming step reads."""
+    out = work_dir(spark, "extremes_stage")
+    files.write_extremes_stage(ranking.county_extremes(spark, tables_dir), out + "/stage")
+    return files.read_extremes_stage(spark, out + "/stage")
+
+
 def weekly_stage_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = work_dir(spark, "weekly_stage")
     files.write_stage(files.weekly_stage_lines(trends.weekly_means(spark, tables_dir)), out + "/stage")

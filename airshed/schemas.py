@@ -28,6 +28,12 @@ RAW_FEATURE = T.StructType([
     ])),
 ])
 
+CSV_LINES = T.StructType([
+    T.StructField("line_id", T.LongType()),
+    T.StructField("file", T.StringType()),
+    T.StructField("line", T.StringType()),
+])
+
 READINGS = T.StructType([
     T.StructField("gisjoin", T.StringType()),
     T.StructField("aqi", T.IntegerType()),

@@ -10,7 +10,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from airshed import schemas
@@ -92,6 +92,27 @@ def weekly_stage_lines(weekly: DataFrame) -> DataFrame:
                                   shortest_decimal("avg_aqi")).alias("value"))
 
 
+def write_extremes_stage(extremes: DataFrame, path: str) -> None:
+    """``gisjoin,mean`` lines, the lowest counties first, each side in ascending order.
+
+    The sides aren't written, and the order of lines counts. There are 2k lines at most, in one file.
+    """
+    lines = extremes.coalesce(1).sortWithinPartitions(F.col("side").desc(), "avg_aqi", "gisjoin")
+    write_stage(lines.select(F.concat("gisjoin", F.lit(","), F.col("avg_aqi").cast("string")).alias("value")), path)
+
+
+def read_extremes_stage(spark: SparkSession, path: str) -> DataFrame:
+    """Lines of an extremes stage with their number; the first half is the lowest side."""
+    lines = spark.read.text(path).withColumn("at", F.monotonically_increasing_id())
+    every = Window.orderBy("at")
+    half = F.count(F.lit(1)).over(every.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)) / 2
+    number = F.row_number().over(every)
+    return lines.select(
+        number.alias("line_no"), F.when(number <= half, "lowest").otherwise("highest").alias("side"),
+        F.regexp_extract("value", r"(?s)^(.*),", 1).alias("gisjoin"),
+        F.substring_index("value", ",", -1).cast("bigint").alias("avg_aqi"))
+
+
 def write_stage(lines: DataFrame, path: str) -> None:
     lines.write.mode("overwrite").text(path)
 

@@ -2,7 +2,7 @@
 
 import pytest
 
-from airshed.plans import health, ingest, profiles, quality, ranking, reports, statistics, trends
+from airshed.plans import health, ingest, jobs, profiles, quality, ranking, reports, statistics, trends
 from tests.compare import duck_rows, same_rows
 
 CASES = {
@@ -67,6 +67,12 @@ CASES = {
     "unknown_county_readings": (quality.unknown_county_readings, quality.UNKNOWN_COUNTY_READINGS_SQL),
     "counties_without_readings": (quality.counties_without_readings, quality.COUNTIES_WITHOUT_READINGS_SQL),
     "calendar_parts": (quality.calendar_parts, quality.CALENDAR_PARTS_SQL),
+    "weekday_profile_job": (jobs.weekday_profile, profiles.WEEKDAY_PROFILE_SQL),
+    "month_profile_job": (jobs.month_profile, profiles.MONTH_PROFILE_SQL),
+    "named_extremes_job": (jobs.named_extremes, ranking.NAMED_EXTREMES_SQL),
+    "weekly_max_rise_job": (jobs.weekly_max_rise, trends.WEEKLY_MAX_RISE_SQL),
+    "decade_max_rise_job": (jobs.decade_max_rise, trends.DECADE_MAX_RISE_SQL),
+    "extremes_stage_roundtrip": (reports.extremes_stage_roundtrip, ranking.EXTREMES_STAGE_SQL),
     "yearly_stage_roundtrip": (reports.yearly_stage_roundtrip, trends.YEARLY_MEANS_SQL),
     "weekly_stage_roundtrip": (reports.weekly_stage_roundtrip, trends.WEEKLY_MEANS_SQL),
 }
