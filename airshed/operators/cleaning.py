@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from airshed.functions.text import parse_int
 
+REASON_BROKEN = "broken_file"
 REASON_KEY = "missing_key"
 REASON_AQI = "bad_aqi"
 REASON_EPOCH = "bad_epoch"
@@ -29,7 +30,7 @@ def flatten_raw(raw: DataFrame) -> DataFrame:
         F.col("aqi").alias("aqi_text"),
         F.col("epoch_time").getField("$numberLong").alias("epoch_text"),
     ]
-    extra = [c for c in ("source_file", "file_time") if c in raw.columns]
+    extra = [c for c in ("source_file", "file_time", "broken") if c in raw.columns]
     return raw.select(*cols, *extra)
 
 
@@ -47,7 +48,10 @@ def classify(raw: DataFrame) -> DataFrame:
     flat = flatten_raw(raw)
     typed = (flat.withColumn("aqi", parse_int(F.col("aqi_text"), "int"))
                  .withColumn("epoch_ms", parse_int(F.col("epoch_text"), "bigint")))
-    return typed.withColumn("reason", _reason(F.col("gisjoin"), F.col("aqi"), F.col("epoch_ms")))
+    reason = _reason(F.col("gisjoin"), F.col("aqi"), F.col("epoch_ms"))
+    if "broken" in flat.columns:
+        reason = F.when(F.col("broken"), F.lit(REASON_BROKEN)).otherwise(reason)
+    return typed.withColumn("reason", reason)
 
 
 def valid_readings(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from airshed import schemas
 from airshed.functions.calendar import utc_date
 from airshed.operators import cleaning, csv_lines
+from airshed.operators.joins import join_dimension
 from airshed.session import work_dir
 from airshed.sources import files, tables
 from airshed.sources.keyed import KeyedTable
@@ -87,13 +88,31 @@ def clean_json_exports_job(spark: SparkSession, reading_paths, out_path: str,
     return spark.read.parquet(out_path)
 
 
-def clean_location_exports_job(spark: SparkSession, feature_paths, out_path: str) -> DataFrame:
-    """Raw county feature JSON arrays (one file per state, or a glob) into the CSV dimension."""
-    loc = cleaning.flatten_features(files.read_raw_features(spark, feature_paths))
-    files.write_locations_csv(loc, out_path)
+def clean_location_exports_job(spark: SparkSession, feature_paths, out_path: str,
+                               quarantine_path: str | None = None) -> DataFrame:
+    """Raw county feature JSON arrays (one file per state, or a glob) into the CSV dimension.
+
+    Files that aren't whole are listed in the quarantine.
+    """
+    features = files.read_raw_features(spark, feature_paths)
+    files.write_locations_csv(cleaning.flatten_features(features.where(~F.col("broken"))), out_path)
+    (features.where("broken").select("GISJOIN", "source_file", F.lit(cleaning.REASON_BROKEN).alias("reason"))
+     .write.mode("overwrite").parquet(quarantine_path or f"{out_path.rstrip('/')}_quarantine"))
     return files.read_locations_csv(spark, out_path)
 
 
+def named_exports_job(spark: SparkSession, reading_paths, feature_paths, out_dir: str) -> DataFrame:
+    """JSON exports of readings and of county features into one typed table with county names.
+
+    Writes ``readings``, ``locations`` and a quarantine of each. Every valid reading stays; its names
+    are null if no feature has its code.
+    """
+    readings = clean_json_exports_job(spark, reading_paths, f"{out_dir}/readings", f"{out_dir}/quarantine")
+    locations = clean_location_exports_job(spark, feature_paths, f"{out_dir}/locations")
+    return join_dimension(readings, locations.dropDuplicates(["gisjoin"]), "gisjoin", "left").select(
+        "gisjoin", "aqi", "epoch_ms", "state", "county", "county_full")
+
+
 def readings_by_year_job(spark: SparkSession, raw_path: str, out_path: str) -> DataFrame:
     """Writes valid readings partitioned by UTC year; year filters then prune partitions.
 

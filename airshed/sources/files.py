@@ -12,14 +12,23 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from airshed import schemas
 from airshed.functions.formatting import shortest_decimal
 
 
+def _read_json_arrays(spark: SparkSession, schema, paths: str | list[str]) -> DataFrame:
+    """Rows of JSON arrays. A file that isn't whole gives one row with ``broken`` true and nothing else."""
+    text = "_unparsed"
+    rows = (spark.read.schema(T.StructType([*schema.fields, T.StructField(text, T.StringType())]))
+            .option("multiLine", True).option("columnNameOfCorruptRecord", text).json(paths))
+    return rows.withColumn("broken", F.col(text).isNotNull() & F.col("GISJOIN").isNull()).drop(text)
+
+
 def read_raw_readings(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """Rows of raw reading JSON arrays, with the file each came from."""
-    return (spark.read.schema(schemas.RAW_READING).option("multiLine", True).json(paths)
+    return (_read_json_arrays(spark, schemas.RAW_READING, paths)
             .withColumn("source_file", F.col("_metadata.file_name"))
             .withColumn("file_time", F.col("_metadata.file_modification_time")))
 
@@ -29,10 +38,14 @@ def read_raw_features(spark: SparkSession, paths: str | list[str]) -> DataFrame:
 
     The file name in ``_metadata`` is percent-encoded, so it is decoded
     after protecting ``+``, which URL decoding would turn into a space.
+    An export in several parts lies in a folder ``source_file=<name>``,
+    from which Spark takes the name.
     """
+    features = _read_json_arrays(spark, schemas.RAW_FEATURE, paths)
+    if "source_file" in features.columns:
+        return features
     name = F.regexp_replace(F.col("_metadata.file_name"), r"\+", "%2B")
-    return (spark.read.schema(schemas.RAW_FEATURE).option("multiLine", True).json(paths)
-            .withColumn("source_file", F.url_decode(name)))
+    return features.withColumn("source_file", F.url_decode(name))
 
 
 def _csv_writer(df: DataFrame):

@@ -196,3 +196,21 @@ def test_json_exports_job_end_to_end(spark, tmp_path):
     assert sorted(map(tuple, out.collect())) == [("G7700010", 12, 1577836800000)] * 2
     q = spark.read.parquet(str(tmp_path / "q")).collect()
     assert [(r["aqi_text"], r["reason"]) for r in q] == [("N/A", "bad_aqi")]
+
+
+def test_broken_exports_are_reported_and_hide_nothing(spark, tmp_path):
+    """One whole and one cut-off file of each kind; the cut was made for this test."""
+    aqi, features = tmp_path / "aqi", tmp_path / "features"
+    aqi.mkdir(), features.mkdir()
+    row = '{"GISJOIN": "G1", "aqi": %s, "epoch_time": {"$numberLong": "0"}}'
+    (aqi / "whole.json").write_text("[" + row % 42 + ", " + row % '"42"' + "]")
+    (aqi / "cut.json").write_text(f"[{row % 1}, {row % 2}"[:-9])
+    county = '{"GISJOIN": "G1", "properties": {"NAME10": "Elm", "NAMELSAD10": "Elm County"}}'
+    (features / "linkedGeometry_North East.json").write_text(f"[{county}, {county}]")
+    (features / "linkedGeometry_Cut.json").write_text(f"[{county}, {county[:20]}")
+    out = str(tmp_path / "out")
+    found = ingest.named_exports_job(spark, str(aqi), str(features), out).collect()
+    assert [tuple(r) for r in found if r.aqi == 42] == [("G1", 42, 0, "North East", "Elm", "Elm County")] * 2
+    rejects = spark.read.parquet(f"{out}/quarantine").where("reason = 'broken_file'")
+    assert [r.source_file for r in rejects.collect()] == ["cut.json"]
+    assert [r.source_file for r in spark.read.parquet(f"{out}/locations_quarantine").collect()] == ["linkedGeometry_Cut.json"]
