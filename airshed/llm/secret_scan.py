@@ -23,8 +23,13 @@ WINDOW = 20
 _CANDIDATE = rf"[A-Za-z0-9+/_=-]{{{WINDOW},}}"
 #: What a string may be made of, and from how many bits a character its most random window is a find.
 SUSPICIOUS = ((r"^[0-9]+$", 9.0), (r"^[0-9a-fA-F]+$", 3.0), (r"^[a-z0-9]+$|^[A-Z0-9]+$", 3.6), (r"", 3.8))
-#: Strings that are never a find: words and identifiers made of words, and UUIDs.
-ALLOWED = (r"^[+/_=-]*[A-Za-z]+([+/_=-]+[A-Za-z]+)*[+/_=-]*$", r"^[+/_=-]*$",
+#: Words of two letters that a name in camel case often holds.
+_SHORT = "An|As|At|Be|By|Do|Go|Id|If|In|Io|Is|It|Mc|My|No|Of|On|Or|To|Ui|Up|Us|We"
+#: Capitals and small letters in an order that words, and names in camel case, don't have.
+_NO_WORDS = rf"[A-Z]{{2}}[a-z]|[a-z][A-Z]{{2}}|(?!{_SHORT})[A-Z][a-z](?![a-z])"
+#: Strings that are never a find: words and identifiers made of words, and UUIDs. A string of letters in
+#: one case counts as a word.
+ALLOWED = (rf"^(?!.*(?:{_NO_WORDS}))[A-Za-z+/_=-]+$",
            r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$")
 
 
