@@ -83,14 +83,27 @@ def _random(string: Column) -> Column:
     return F.when(allowed, F.lit(False)).otherwise(entropy(string) >= least)
 
 
+def _outside(span: Column, others: Column) -> Column:
+    """The parts of ``span`` between the sorted spans ``others``, if they fill a window."""
+    part = lambda start, end: F.struct(start.alias("start"), span["rank"].alias("rank"), span.kind.alias("kind"), end.alias("end"))
+    within = F.filter(others, lambda o: (o.start < span.end) & (span.start < o.end))
+    none = F.array().cast("array<struct<start:int,rank:int,kind:string,end:int>>")
+    return F.aggregate(
+        F.concat(within, F.array(part(span.end, span.end))), F.struct(span.start.alias("at"), none.alias("parts")),
+        lambda a, o: F.struct(F.greatest(a.at, o.end).alias("at"),
+                              F.when(o.start - a.at >= WINDOW, F.concat(a.parts, F.array(part(a.at, o.start)))).otherwise(a.parts).alias("parts")),
+        lambda a: a.parts)
+
+
 def find(documents: DataFrame) -> DataFrame:
-    """All columns and ``spans``: base spans in order, then the random strings that touch none of them."""
+    """All columns and ``spans``, in order: base spans, and the random strings before, between and after them."""
     text = F.coalesce("text", F.lit(""))
     base = F.concat(_spans(text, _ASSIGNED, "assign", 12, 1), _spans(text, "AKIA[A-Z0-9]+", "access", 18),
                     _spans(text, "[0-9a-f]{16,}", "hex"))
     found = documents.withColumn("_base", F.sort_array(base)).withColumn("_long", _spans(text, _CANDIDATE, "entropy"))
-    apart = lambda s: ~F.exists("_base", lambda b: (b.start < s.end) & (s.start < b.end))
-    random = F.filter("_long", lambda s: F.when(apart(s), _random(F.substring(text, s.start + 1, s.end - s.start))).otherwise(F.lit(False)))
+    parts = F.flatten(F.transform("_long", lambda s: _outside(s, F.col("_base"))))
+    read = F.transform(parts, lambda s: F.struct(s.alias("span"), F.substring(text, s.start + 1, s.end - s.start).alias("string")))
+    random = F.transform(F.filter(read, lambda r: _random(r.string)), lambda r: r.span)
     return found.withColumn("spans", F.sort_array(F.concat("_base", random))).drop("_base", "_long")
 
 
