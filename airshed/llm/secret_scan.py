@@ -21,16 +21,19 @@ _ASSIGNED = r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["'
 #: Characters of a window. Strings shorter than that are left to the other kinds.
 WINDOW = 20
 _CANDIDATE = rf"[A-Za-z0-9+/_=-]{{{WINDOW},}}"
-#: What a string may be made of, and from how many bits a character its most random window is a find.
-SUSPICIOUS = ((r"^[0-9]+$", 9.0), (r"^[0-9a-fA-F]+$", 3.0), (r"^[a-z0-9]+$|^[A-Z0-9]+$", 3.6), (r"", 3.8))
 #: Words of two letters that a name in camel case often holds.
 _SHORT = "An|As|At|Be|By|Do|Go|Id|If|In|Io|Is|It|Mc|My|No|Of|On|Or|To|Ui|Up|Us|We"
 #: Capitals and small letters in an order that words, and names in camel case, don't have.
 _NO_WORDS = rf"[A-Z]{{2}}[a-z]|[a-z][A-Z]{{2}}|(?!{_SHORT})[A-Z][a-z](?![a-z])"
 #: Strings that are never a find: words and identifiers made of words, and UUIDs. A string of letters in
 #: one case counts as a word.
-ALLOWED = (rf"^(?!.*(?:{_NO_WORDS}))[A-Za-z+/_=-]+$",
-           r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$")
+ALLOWED = (rf"^(?!.*(?:{_NO_WORDS}))[A-Za-z+/_=-]+$",)
+_UUID = r"(?<![0-9A-Za-z])[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}(?![0-9A-Za-z])"
+#: What a string may be made of, and from how many bits a character its most random window is a find.
+#: Of random strings that fill just one window, one in a thousand stays below. Paths and titles of words
+#: and whole numbers reach as many bits as those, so they have a higher limit.
+SUSPICIOUS = ((r"^[0-9]+$", 9.0), (rf"^(?!.*(?:[A-Za-z][0-9]|[0-9][A-Za-z]|{_NO_WORDS}))", 3.8), (r"^[0-9a-fA-F+/_=-]+$", 2.7),
+              (r"^[a-z0-9+/_=-]+$|^[A-Z0-9+/_=-]+$", 3.14), (r"", 3.4))
 
 
 def _spans(text: Column, pattern: str, kind: str, shortest: int = 0, group: int = 0) -> Column:
@@ -102,7 +105,8 @@ def find(documents: DataFrame) -> DataFrame:
                     _spans(text, "[0-9a-f]{16,}", "hex"))
     found = documents.withColumn("_base", F.sort_array(base)).withColumn("_long", _spans(text, _CANDIDATE, "entropy"))
     parts = F.flatten(F.transform("_long", lambda s: _outside(s, F.col("_base"))))
-    read = F.transform(parts, lambda s: F.struct(s.alias("span"), F.substring(text, s.start + 1, s.end - s.start).alias("string")))
+    read = F.transform(parts, lambda s: F.struct(s.alias("span"), F.regexp_replace(
+        F.substring(text, s.start + 1, s.end - s.start), _UUID, "-").alias("string")))
     random = F.transform(F.filter(read, lambda r: _random(r.string)), lambda r: r.span)
     return found.withColumn("spans", F.sort_array(F.concat("_base", random))).drop("_base", "_long")
 
