@@ -278,7 +278,34 @@ def classes(documents: DataFrame) -> DataFrame:
     return ids.join(sizes, "class_id").select("doc_id", "class_id", "class_size")
 
 
+def _keyed(rows: DataFrame, repeated: DataFrame) -> DataFrame:
+    """``rows`` with a ``key`` for each id and text: the id itself, or a large number for further texts of one id.
+
+    ``repeated`` has the ids of more than one row, and the digest of the text that keeps the id.
+    """
+    other = F.shiftrightunsigned(F.xxhash64("doc_id", _digest()), 2) + F.lit(1 << 62)
+    return (rows.join(repeated, "doc_id", "left")
+            .withColumn("key", F.when(F.col("digest") != _digest(), other).otherwise(F.col("doc_id"))).drop("digest"))
+
+
+def _digest() -> Column:
+    return F.coalesce(F.md5("text"), F.lit(""))
+
+
 def without_copies(documents: DataFrame) -> DataFrame:
-    """The rows of one document of each class, that with the smallest id. Rows without an id stay."""
-    copies = classes(documents).where("doc_id > class_id").select("doc_id")
-    return documents.join(copies, "doc_id", "left_anti").select(documents.columns)
+    """One document of each class, that with the smallest id. Rows without an id stay.
+
+    Rows with the same id and text are one document and stay once. Different texts under one id are
+    documents of their own.
+    """
+    checkpoint_root(documents.sparkSession)
+    rows = documents.where(F.col("doc_id").isNotNull()).select(F.struct("*").alias("row"), "doc_id", "text")
+    repeated = (rows.groupBy("doc_id").agg(F.count("*").alias("n"), F.min(_digest()).alias("digest"))
+                .where("n > 1").select("doc_id", "digest").checkpoint())
+    if repeated.isEmpty():
+        copies = classes(documents).where("doc_id > class_id").select("doc_id")
+        return documents.join(copies, "doc_id", "left_anti").select(documents.columns)
+    rows = _keyed(rows, repeated)
+    copies = classes(rows.select(F.col("key").alias("doc_id"), "text")).where("doc_id > class_id").select(F.col("doc_id").alias("key"))
+    kept = rows.select("key", "row").join(copies, "key", "left_anti").dropDuplicates(["key"])
+    return kept.select("row.*").union(documents.where(F.col("doc_id").isNull()))
