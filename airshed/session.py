@@ -56,8 +56,3 @@ def work_dir(spark: SparkSession, name: str) -> str:
     """The path of a new, unique folder under the checkpoint root for one run of a job."""
     root = checkpoint_root(spark)
     return f"{root}/airshed/{name}/{uuid.uuid4().hex}"
-
-
-def shared_dir(spark: SparkSession, name: str) -> str:
-    """A stable folder under the checkpoint root, reused across runs."""
-    return f"{checkpoint_root(spark)}/airshed/{name}"
