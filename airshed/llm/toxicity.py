@@ -24,9 +24,8 @@ from pyspark.sql import DataFrame
 from airshed.llm.labelled import labelled_sample
 from airshed.llm.textbytes import ALPHANUMERIC, Hasher, lower, slices, words
 
-#: Labelled documents that the network learns from, at most, and windows of each (evenly spread).
+#: Labelled documents that the network learns from, at most. All their windows are read.
 SAMPLE_ROWS = 4000
-SAMPLE_WINDOWS = 12
 #: Words of a window, and from one window's start to the next.
 WINDOW = 48
 STRIDE = 36
@@ -169,8 +168,7 @@ def _windows_of_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         for first, n, buckets, word, owner in windows(batch["text"]):
             cuts = np.searchsorted(owner, np.arange(n + 1))
             for i in range(n):
-                some = np.unique(np.linspace(cuts[i], cuts[i + 1] - 1, SAMPLE_WINDOWS).astype(int)) if cuts[i] < cuts[i + 1] else []
-                out[first + i] = buckets[word[some]].tobytes() if len(some) else b""
+                out[first + i] = buckets[word[cuts[i] : cuts[i + 1]]].tobytes()
         yield pa.RecordBatch.from_arrays([batch["label"], pa.array(out, pa.binary())], ["label", "windows"])
 
 
