@@ -34,7 +34,7 @@ ROLLING = 16
 CHUNK_BYTES = 512
 
 
-def _byte_letters() -> dict[str, int]:
+def byte_letters() -> dict[str, int]:
     """The vocabulary file writes each byte as one letter: itself if it can be seen, else from 256 on."""
     seen = [*range(33, 127), *range(161, 173), *range(174, 256)]
     rest = [b for b in range(256) if b not in seen]
@@ -46,7 +46,7 @@ def load(path: str) -> tuple[tiktoken.Encoding, list[bytes]]:
     """The merges of a byte-level vocabulary file, and the bytes of each id."""
     with open(path, encoding="utf-8") as f:
         file = json.load(f)
-    letters = _byte_letters()
+    letters = byte_letters()
     special = {t["content"]: t["id"] for t in file["added_tokens"]}
     ranks = {bytes(letters[c] for c in token): i for token, i in file["model"]["vocab"].items() if token not in special}
     names = [b""] * (max([*ranks.values(), *special.values()]) + 1)

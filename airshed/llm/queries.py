@@ -13,10 +13,13 @@ from airshed.llm import (
     language_id,
     near_duplicates,
     packing,
+    periodic_runs,
     quality_classifier,
     secret_scan,
     toxicity,
     vector_search,
+    walsh_clusters,
+    whole_packing,
 )
 from airshed.llm import host_rules as rules
 from airshed.llm.labelled import in_fold
@@ -75,16 +78,21 @@ def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def packed_documents(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Where the ids of every document lie in training sequences of 2048 ids."""
-    return packing.pack(_table(spark, tables_dir, "documents"), _vocabulary(tokenizer_dir))
+    return packing.pack(_table(spark, tables_dir, "documents"), _vocabulary("byte_bpe_50k.json", tokenizer_dir))
+
+
+def whole_documents_packed(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Where every document lies in training sequences of 2048 ids, whole if it fits into one."""
+    return whole_packing.pack(_table(spark, tables_dir, "documents"), _vocabulary("word_bpe_49k.json", tokenizer_dir))
 
 
 def encoded_documents(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Digests of the ids of every document and of the text that they decode to."""
-    return encoding.digests(_table(spark, tables_dir, "documents"), _vocabulary(tokenizer_dir))
+    return encoding.digests(_table(spark, tables_dir, "documents"), _vocabulary("byte_bpe_50k.json", tokenizer_dir))
 
 
-def _vocabulary(tokenizer_dir: str | None) -> str:
-    return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+def _vocabulary(name: str, tokenizer_dir: str | None) -> str:
+    return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name)
 
 
 def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -95,3 +103,22 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with the class of near copies that it belongs to."""
     return near_duplicates.classes(_table(spark, tables_dir, "documents"))
+
+
+def vector_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Eight clusters of the vectors of 64 components, with a digest of each centroid."""
+    found = walsh_clusters.cluster(_table(spark, tables_dir, "embeddings"),
+                                   first=lambda vec_id: F.sha2(F.concat(F.lit("3:"), vec_id.cast("string")), 256))
+    digest = F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256)
+    return found.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", digest.alias("centroid_sha256"))
+
+
+def repeated_runs(documents: DataFrame) -> DataFrame:
+    """Number of periodic runs of each text, the longest one, and digests of all runs and of the text without them."""
+    found = periodic_runs.scan(documents)
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(r["length"].alias("length"), (-r["start"]).alias("back"), (-r["period"]).alias("fast"))))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return found.withColumn("longest", longest).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), (-F.col("longest.back")).alias("start"), F.col("longest.length").alias("length"),
+        (-F.col("longest.fast")).alias("period"), F.floor(1000 * F.col("longest.length") / -F.col("longest.fast")).alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
