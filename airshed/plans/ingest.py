@@ -8,6 +8,7 @@ need files write them under a fresh folder of the session's checkpoint root.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,7 +37,7 @@ def clean_readings_job(spark: SparkSession, raw_path: str, out_path: str,
     classified row and reading it back, and the quarantine scan writes only
     the few rejected rows.  Returns the written readings table.
     """
-    raw = spark.read.parquet(raw_path)
+    raw = spark.read.schema(schemas.RAW_READING_WITH_FILE).parquet(raw_path)
     quarantine_path = quarantine_path or f"{out_path.rstrip('/')}_quarantine"
     cleaning.valid_readings(raw).write.mode("overwrite").parquet(out_path)
     cleaning.rejected_readings(raw).write.mode("overwrite").parquet(quarantine_path)
@@ -57,7 +58,7 @@ def clean_readings_strict_job(spark: SparkSession, raw_path: str, out_path: str)
     The check runs before anything is written, so a failure leaves no
     output or partial files behind.  The error names an offending row.
     """
-    raw = spark.read.parquet(raw_path)
+    raw = spark.read.schema(schemas.RAW_READING_WITH_FILE).parquet(raw_path)
     bad = cleaning.classify(raw).where(F.col("reason").isNotNull()).limit(1).collect()
     if bad:
         r = bad[0]
@@ -70,7 +71,7 @@ def clean_readings_strict_job(spark: SparkSession, raw_path: str, out_path: str)
 
 def clean_locations_job(spark: SparkSession, features_path: str, out_path: str) -> DataFrame:
     """Flattens raw county features and writes the dimension as headerless CSV."""
-    loc = cleaning.flatten_features(spark.read.parquet(features_path).select("GISJOIN", "properties", "source_file"))
+    loc = cleaning.flatten_features(spark.read.schema(schemas.RAW_FEATURE_WITH_FILE).parquet(features_path))
     files.write_locations_csv(loc, out_path)
     return files.read_locations_csv(spark, out_path)
 
@@ -78,13 +79,14 @@ def clean_locations_job(spark: SparkSession, features_path: str, out_path: str)
 def clean_json_exports_job(spark: SparkSession, reading_paths, out_path: str,
                            quarantine_path: str) -> DataFrame:
     """Raw reading JSON arrays (one or many files, or a glob) into the typed table."""
-    raw = files.read_raw_readings(spark, reading_paths)
-    classified = cleaning.classify(raw)
+    # both outputs come from one parse of the files
+    classified = cleaning.classify(files.read_raw_readings(spark, reading_paths)).persist(StorageLevel.DISK_ONLY)
     classified.where(F.col("reason").isNull()).select("gisjoin", "aqi", "epoch_ms") \
         .write.mode("overwrite").parquet(out_path)
     classified.where(F.col("reason").isNotNull()) \
         .select("gisjoin", "aqi_text", "epoch_text", "source_file", "reason") \
         .write.mode("overwrite").parquet(quarantine_path)
+    classified.unpersist()
     return spark.read.parquet(out_path)
 
 
@@ -119,7 +121,7 @@ def readings_by_year_job(spark: SparkSession, raw_path: str, out_path: str) -> D
     Rows are brought together by year, and adaptive execution splits a large
     year over several tasks, even if all its readings share one time.
     """
-    r = cleaning.valid_readings(spark.read.parquet(raw_path)).withColumn("year", F.year(utc_date("epoch_ms")))
+    r = cleaning.valid_readings(spark.read.schema(schemas.RAW_READING_WITH_FILE).parquet(raw_path)).withColumn("year", F.year(utc_date("epoch_ms")))
     r.hint("rebalance", "year").write.mode("overwrite").partitionBy("year").parquet(out_path)
     return read_readings_by_year(spark, out_path)
 

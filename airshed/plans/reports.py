@@ -56,41 +56,46 @@ DECADE_PERIODS = ("from_year", "to_year")
 # ---- jobs that write ------------------------------------------------------
 
 def write_profile_reports(spark: SparkSession, tables_dir: str, out_path: str) -> DataFrame:
-    lines = profile_report_lines(spark, tables_dir)
-    for report in ("weekday", "month"):
-        files.write_report(lines.where(F.col("report") == report), f"{out_path}/{report}", ["line_no"])
-    return lines
+    """The weekday and month profiles as text reports; returns their lines."""
+    return _written(profile_lines(profiles.weekday_profile(spark, tables_dir), "weekday", "weekday").unionByName(
+        profile_lines(profiles.month_profile(spark, tables_dir), "month", "month")), out_path, ["line_no"])
 
 
 def write_extremes_report(spark: SparkSession, tables_dir: str, out_path: str) -> DataFrame:
-    lines = extremes_report_lines(spark, tables_dir)
-    files.write_report(lines, out_path, ["line_no"])
-    return lines
+    """The named extremes of 2020 as a text report; returns its lines."""
+    return _written(extremes_lines(ranking.named_extremes(spark, tables_dir)), out_path, ["line_no"])
 
 
 def write_rise_reports(spark: SparkSession, tables_dir: str, out_path: str) -> DataFrame:
-    lines = rise_report_lines(spark, tables_dir)
-    for report in ("weekly", "decade"):
-        files.write_report(lines.where(F.col("report") == report), f"{out_path}/{report}", ["gisjoin"])
-    return lines
+    """The largest weekly and decade rises as text reports; returns their lines."""
+    return _written(rise_lines(trends.weekly_max_rise(spark, tables_dir), "weekly", WEEKLY_PERIODS).unionByName(
+        rise_lines(trends.decade_max_rise(spark, tables_dir), "decade", DECADE_PERIODS)), out_path, ["gisjoin"])
+
+
+def _written(lines: DataFrame, out_path: str, order: list[str]) -> DataFrame:
+    """Writes lines as text, one folder per report if there are several. They are computed once and stored beside it."""
+    lines.write.mode("overwrite").parquet(f"{out_path}/lines")
+    stored = lines.sparkSession.read.schema(lines.schema).parquet(f"{out_path}/lines")
+    if "report" not in lines.columns:
+        files.write_report(stored, f"{out_path}/report", order)
+        return stored
+    for r in stored.select("report").distinct().collect():
+        files.write_report(stored.where(F.col("report") == r.report), f"{out_path}/{r.report}", order)
+    return stored
 
 
 # ---- results over a data folder -------------------------------------------
 
 def profile_report_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    wd = profile_lines(profiles.weekday_profile(spark, tables_dir), "weekday", "weekday")
-    mo = profile_lines(profiles.month_profile(spark, tables_dir), "month", "month")
-    return wd.unionByName(mo)
+    return write_profile_reports(spark, tables_dir, work_dir(spark, "profile_reports"))
 
 
 def extremes_report_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return extremes_lines(ranking.named_extremes(spark, tables_dir))
+    return write_extremes_report(spark, tables_dir, work_dir(spark, "extremes_report"))
 
 
 def rise_report_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    weekly = rise_lines(trends.weekly_max_rise(spark, tables_dir), "weekly", WEEKLY_PERIODS)
-    decade = rise_lines(trends.decade_max_rise(spark, tables_dir), "decade", DECADE_PERIODS)
-    return weekly.unionByName(decade)
+    return write_rise_reports(spark, tables_dir, work_dir(spark, "rise_reports"))
 
 
 def yearly_stage_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:

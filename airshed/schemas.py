@@ -28,6 +28,8 @@ RAW_FEATURE = T.StructType([
     ])),
 ])
 
+RAW_FEATURE_WITH_FILE = T.StructType(RAW_FEATURE.fields + [T.StructField("source_file", T.StringType())])
+
 CSV_LINES = T.StructType([
     T.StructField("line_id", T.LongType()),
     T.StructField("file", T.StringType()),

@@ -1,8 +1,9 @@
 """File layouts the jobs exchange: raw JSON exports, headerless CSV and text stages.
 
 * Raw exports are JSON arrays, one file per state (and month); the reader
-  unrolls each array into rows.  A multi-line JSON file cannot be split, so
-  raw files are best converted to Parquet once and queried from there.
+  unrolls each array into rows and reports every file that isn't one whole
+  array.  Such a file cannot be split, so raw files are best converted to
+  Parquet once and queried from there.
 * Readings and locations travel as headerless UTF-8 CSV, quoted where a
   value needs it, read back with a declared schema in FAILFAST mode.
 * Saved stages and reports are text lines written with ``write.text``.
@@ -18,34 +19,42 @@ from airshed import schemas
 from airshed.functions.formatting import shortest_decimal
 
 
-def _read_json_arrays(spark: SparkSession, schema, paths: str | list[str]) -> DataFrame:
-    """Rows of JSON arrays. A file that isn't whole gives one row with ``broken`` true and nothing else."""
-    text = "_unparsed"
-    rows = (spark.read.schema(T.StructType([*schema.fields, T.StructField(text, T.StringType())]))
-            .option("multiLine", True).option("columnNameOfCorruptRecord", text).json(paths))
-    return rows.withColumn("broken", F.col(text).isNotNull() & F.col("GISJOIN").isNull()).drop(text)
+def _read_json_arrays(spark: SparkSession, schema: T.StructType, paths: str | list[str]) -> DataFrame:
+    """Rows of JSON arrays, with ``source_file``, ``file_time`` and ``broken``.
+
+    A file has to hold one whole array and nothing else. Any other, an empty one too, gives one row with
+    ``broken`` true and no values. An element that isn't an object gives a row without values. A file is
+    parsed whole, so exports are best written in files of bounded size.
+    """
+    found = spark.read.format("binaryFile").load(paths)
+    name = F.element_at(F.split("path", "/"), -1) if "source_file" not in found.columns else F.col("source_file")
+    text = F.concat(F.lit("["), F.ltrim(F.decode("content", "UTF-8"), F.lit("\ufeff")), F.lit("]"))
+    loose = F.transform(F.from_json(text, "array<array<string>>"), lambda part: F.transform(part, lambda x: F.from_json(x, schema)))
+    # within one more pair of brackets, a second array or other text shows
+    parts = F.coalesce(F.from_json(text, T.ArrayType(T.ArrayType(schema))), loose)
+    rows, none = F.when(F.size(parts) == 1, parts[0]), F.lit(None).cast(schema)
+    read = (found.select(name.alias("source_file"), F.col("modificationTime").alias("file_time"), rows.alias("rows"))
+            .select("source_file", "file_time", F.col("rows").isNull().alias("broken"), F.explode(F.coalesce("rows", F.array(none))).alias("row")))
+    # Spark leaves empty files out of a scan, though not out of the list of its files
+    path = F.regexp_replace("file_path", ":/+", ":/").alias("file_path")  # the two write file:/ and file:///
+    listed = spark.createDataFrame([(f,) for f in found.inputFiles()], "file_path string").select(path)
+    empty = listed.join(found.select("_metadata.file_path").select(path), "file_path", "left_anti").select(
+        F.url_decode(F.regexp_replace(F.element_at(F.split("file_path", "/"), -1), r"\+", "%2B")).alias("source_file"),
+        F.lit(None).cast("timestamp").alias("file_time"), F.lit(True).alias("broken"), none.alias("row"))
+    return read.union(empty).select("row.*", "source_file", "file_time", "broken")
 
 
 def read_raw_readings(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """Rows of raw reading JSON arrays, with the file each came from."""
-    return (_read_json_arrays(spark, schemas.RAW_READING, paths)
-            .withColumn("source_file", F.col("_metadata.file_name"))
-            .withColumn("file_time", F.col("_metadata.file_modification_time")))
+    return _read_json_arrays(spark, schemas.RAW_READING, paths)
 
 
 def read_raw_features(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """Rows of raw county feature JSON arrays; geometry is never parsed.
+    """Rows of raw county feature JSON arrays; geometry is left out.
 
-    The file name in ``_metadata`` is percent-encoded, so it is decoded
-    after protecting ``+``, which URL decoding would turn into a space.
-    An export in several parts lies in a folder ``source_file=<name>``,
-    from which Spark takes the name.
+    An export in several parts lies in a folder ``source_file=<name>``, from which Spark takes the name.
     """
-    features = _read_json_arrays(spark, schemas.RAW_FEATURE, paths)
-    if "source_file" in features.columns:
-        return features
-    name = F.regexp_replace(F.col("_metadata.file_name"), r"\+", "%2B")
-    return features.withColumn("source_file", F.url_decode(name))
+    return _read_json_arrays(spark, schemas.RAW_FEATURE, paths)
 
 
 def _csv_writer(df: DataFrame):
@@ -60,8 +69,9 @@ def _csv_writer(df: DataFrame):
 _EMPTY_MARK = "\u0000airshed-empty\u0000"
 
 
-def _csv_read(spark: SparkSession, schema, path: str, line_breaks: bool = False) -> DataFrame:
-    df = (spark.read.schema(schema).option("multiLine", line_breaks).option("header", False).option("mode", "FAILFAST")
+def _csv_read(spark: SparkSession, schema, path: str) -> DataFrame:
+    # values may hold line breaks, so a file is read by one task
+    df = (spark.read.schema(schema).option("multiLine", True).option("header", False).option("mode", "FAILFAST")
           .option("encoding", "UTF-8").option("escape", '"')
           .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
           .option("emptyValue", _EMPTY_MARK).option("enforceSchema", True).csv(path))
@@ -72,12 +82,18 @@ def _csv_read(spark: SparkSession, schema, path: str, line_breaks: bool = False)
 
 
 def write_readings_csv(readings: DataFrame, path: str) -> None:
-    """Headerless ``gisjoin,aqi,epoch_ms`` CSV; a rerun replaces earlier output."""
-    _csv_writer(readings.select("gisjoin", "aqi", "epoch_ms")).csv(path)
+    """Headerless ``gisjoin,aqi,epoch_ms`` CSV, in files of bounded size; a rerun replaces earlier output."""
+    _csv_writer(readings.select("gisjoin", "aqi", "epoch_ms")).option("maxRecordsPerFile", 1_000_000).csv(path)
 
 
 def read_readings_csv(spark: SparkSession, path: str) -> DataFrame:
-    return _csv_read(spark, schemas.READINGS, path)
+    """Typed readings; a row that lacks one of its three values fails the job."""
+    return _required(_csv_read(spark, schemas.READINGS, path), "gisjoin", "aqi", "epoch_ms")
+
+
+def _required(rows: DataFrame, *columns: str) -> DataFrame:
+    present = {c: F.coalesce(c, F.raise_error(F.lit(f"a CSV row has no {c}"))) for c in columns}
+    return rows.select(*(present.get(c, F.col(c)).alias(c) for c in rows.columns))
 
 
 def write_locations_csv(locations: DataFrame, path: str) -> None:
@@ -89,7 +105,8 @@ def write_locations_csv(locations: DataFrame, path: str) -> None:
 
 
 def read_locations_csv(spark: SparkSession, path: str) -> DataFrame:
-    return _csv_read(spark, schemas.LOCATIONS, path, line_breaks=True)
+    """The county dimension; a row without a code fails the job."""
+    return _required(_csv_read(spark, schemas.LOCATIONS, path), "gisjoin")
 
 
 def yearly_stage_lines(yearly: DataFrame) -> DataFrame:

@@ -65,19 +65,27 @@ def test_locations_csv_keeps_every_character(spark, tmp_path):
 
 
 def test_readings_csv_round_trip_with_odd_keys(spark, tmp_path):
-    rows = [("G1 ", 5, 1), ("G,2", -1, 1577836800), ("G3", 0, -5)]
+    rows = [("G1 ", 5, 1), ("G,2", -1, 1577836800), ("G3", 0, -5), ("two\nlines", 1, 2), ('say "x"', 1, 2), ("", 3, 4)]
     files.write_readings_csv(readings(spark, rows), str(tmp_path / "r"))
     back = files.read_readings_csv(spark, str(tmp_path / "r")).collect()
     assert sorted(map(tuple, back)) == sorted(rows)
 
 
-def test_csv_reader_rejects_bad_rows(spark, tmp_path):
+@pytest.mark.parametrize("line", ["A,1.5,2", ",1,2", "A,,2", "A,1,"])
+def test_csv_reader_rejects_bad_rows(spark, tmp_path, line):
     p = tmp_path / "bad.csv"
-    p.write_text("A,1.5,2\n")
+    p.write_text(f"B,1,2\n{line}\n")
     with pytest.raises(Exception):
         files.read_readings_csv(spark, str(p)).collect()
 
 
+def test_csv_locations_need_a_code(spark, tmp_path):
+    p = tmp_path / "bad.csv"
+    p.write_text("A,S,,\n,S,Elm,Elm County\n")
+    with pytest.raises(Exception, match="a CSV row has no gisjoin"):
+        files.read_locations_csv(spark, str(p)).collect()
+
+
 def test_stage_layouts(spark, tmp_path):
     yearly = spark.createDataFrame([("G9200050", 2020, 41.25), ("G1", 2001, 1 / 3)], "gisjoin string, year int, avg_aqi double")
     lines = [r[0] for r in files.yearly_stage_lines(yearly).collect()]
@@ -214,3 +222,18 @@ def test_broken_exports_are_reported_and_hide_nothing(spark, tmp_path):
     rejects = spark.read.parquet(f"{out}/quarantine").where("reason = 'broken_file'")
     assert [r.source_file for r in rejects.collect()] == ["cut.json"]
     assert [r.source_file for r in spark.read.parquet(f"{out}/locations_quarantine").collect()] == ["linkedGeometry_Cut.json"]
+
+
+def test_every_export_is_read_or_reported(spark, tmp_path):
+    """Exports that aren't one whole array, made up for this test, beside whole ones."""
+    row = '{"GISJOIN": "%s", "aqi": 1, "epoch_time": {"$numberLong": "0"}}'
+    texts = {"whole": f"[{row % 'A'}]\n", "none": "[]", "marked": f"\ufeff[{row % 'B'}]", "mixed": f"[{row % 'C'}, 7, null, {{}}]",
+             "empty": "", "blank": " \n", "two": f"[{row % 'D'}][{row % 'E'}]", "listed": f"[{row % 'D'}], [{row % 'E'}]",
+             "tail": f"[{row % 'F'}] and more", "cut": f"[{row % 'G'}, {row[:9]}", "object": row % "H", "New York+1": "["}
+    for name, text in texts.items():
+        (tmp_path / f"{name}.json").write_text(text, encoding="utf-8")
+    rows = files.read_raw_readings(spark, str(tmp_path)).collect()
+    assert sorted(r.GISJOIN for r in rows if r.GISJOIN) == ["A", "B", "C"]
+    broken = sorted(r.source_file for r in rows if r.broken)
+    assert broken == sorted(f"{n}.json" for n in ("empty", "blank", "two", "listed", "tail", "cut", "object", "New York+1"))
+    assert sum(r.source_file == "mixed.json" for r in rows) == 4  # what isn't a reading is rejected later, not lost
