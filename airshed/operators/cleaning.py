@@ -34,7 +34,8 @@ def flatten_raw(raw: DataFrame) -> DataFrame:
     return raw.select(*cols, *extra)
 
 
-def _reason(gisjoin: Column, aqi: Column, epoch: Column) -> Column:
+def reason(gisjoin: Column, aqi: Column, epoch: Column) -> Column:
+    """The first value that is missing, or null if none is."""
     return (F.when(gisjoin.isNull(), F.lit(REASON_KEY))
              .when(aqi.isNull(), F.lit(REASON_AQI))
              .when(epoch.isNull(), F.lit(REASON_EPOCH)))
@@ -48,10 +49,10 @@ def classify(raw: DataFrame) -> DataFrame:
     flat = flatten_raw(raw)
     typed = (flat.withColumn("aqi", parse_int(F.col("aqi_text"), "int"))
                  .withColumn("epoch_ms", parse_int(F.col("epoch_text"), "bigint")))
-    reason = _reason(F.col("gisjoin"), F.col("aqi"), F.col("epoch_ms"))
+    first = reason(F.col("gisjoin"), F.col("aqi"), F.col("epoch_ms"))
     if "broken" in flat.columns:
-        reason = F.when(F.col("broken"), F.lit(REASON_BROKEN)).otherwise(reason)
-    return typed.withColumn("reason", reason)
+        first = F.when(F.col("broken"), F.lit(REASON_BROKEN)).otherwise(first)
+    return typed.withColumn("reason", first)
 
 
 def valid_readings(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:

@@ -103,3 +103,40 @@ def first_deliveries(typed: DataFrame) -> DataFrame:
     """
     return (typed.groupBy("gisjoin", "epoch_ms", "aqi").agg(F.min(F.struct("file_time", "source_file")).alias("first"))
             .select("gisjoin", "epoch_ms", "aqi", "first.source_file", "first.file_time"))
+
+
+def published_mean_revisions(readings: DataFrame) -> DataFrame:
+    """How late deliveries moved each county's yearly mean. ``readings`` has file_time.
+
+    A year's mean is published on 1 February of the next one, at 00:00 UTC, from the files there by then.
+    """
+    year = F.year(utc_date("epoch_ms"))
+    published = F.unix_date(F.make_date(F.col("year") + 1, F.lit(2), F.lit(1))).cast("bigint") * 86_400_000_000
+    timely = F.when(F.unix_micros("file_time") < published, F.col("aqi"))
+    return (readings.withColumn("year", year).groupBy("gisjoin", "year")
+            .agg(F.avg(timely).alias("published_aqi"), F.count(timely).alias("published_readings"),
+                 F.avg("aqi").alias("avg_aqi"), F.count("aqi").alias("readings"))
+            .withColumn("revision", F.col("avg_aqi") - F.col("published_aqi")))
+
+
+def compare_feeds(raw: DataFrame, csv: DataFrame) -> DataFrame:
+    """Each different reading with its number of copies in both feeds: ``in_raw`` and ``in_csv``.
+
+    Both feeds are counted in one aggregate, so copies are added up before the shuffle and nothing is joined.
+    """
+    feed = lambda rows, one, other: rows.select("gisjoin", "aqi", "epoch_ms", F.lit(one).alias("in_raw"), F.lit(other).alias("in_csv"))
+    return (feed(raw, 1, 0).union(feed(csv, 0, 1)).groupBy("gisjoin", "aqi", "epoch_ms")
+            .agg(F.sum("in_raw").alias("in_raw"), F.sum("in_csv").alias("in_csv")))
+
+
+def unmatched(compared: DataFrame) -> DataFrame:
+    """Readings that one feed has more often, with that feed and the number of copies too many."""
+    more = F.col("in_raw") - F.col("in_csv")
+    return compared.where(more != 0).select("gisjoin", "aqi", "epoch_ms", F.when(more > 0, "raw").otherwise("csv").alias("feed"), F.abs(more).alias("copies"))
+
+
+def reconciliation(compared: DataFrame) -> DataFrame:
+    """Matched and unmatched copies per county and UTC year."""
+    both = F.least("in_raw", "in_csv")
+    return (compared.groupBy("gisjoin", F.year(utc_date("epoch_ms")).alias("year"))
+            .agg(F.sum(both).alias("matched"), F.sum(F.col("in_raw") - both).alias("only_raw"), F.sum(F.col("in_csv") - both).alias("only_csv")))

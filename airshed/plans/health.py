@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from airshed.operators import health, profiles
+from airshed import schemas
+from airshed.operators import cleaning, health, profiles, series, summaries
 from airshed.plans.inputs import dimension, readings
 from airshed.plans.sql import VALID
+from airshed.session import work_dir
+from airshed.sources.tables import table_path
 
 
 def pollution_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -29,6 +35,34 @@ def county_report_card(spark: SparkSession, tables_dir: str, year: int = 2020) -
     return health.report_card(readings(spark, tables_dir), dimension(spark, tables_dir), year)
 
 
+def county_level_shifts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When each county's air lastingly changed its level."""
+    return series.level_shifts(month_departures(spark, tables_dir))
+
+
+def county_trend_season(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Long-term trend, yearly season and remainder of each county's monthly means."""
+    return series.trend_season(profiles.county_monthly_means(readings(spark, tables_dir)))
+
+
+def daily_summaries_job(spark: SparkSession, raw_path: str, out_path: str) -> DataFrame:
+    """Stores one summary per county and date, in a folder for each year."""
+    found = summaries.daily_summaries(cleaning.valid_readings(spark.read.schema(schemas.RAW_READING_WITH_FILE).parquet(raw_path)))
+    found.withColumn("year", F.year("date")).hint("rebalance", "year").write.mode("overwrite").partitionBy("year").parquet(out_path)
+    return spark.read.parquet(out_path)
+
+
+def answer_period(stored: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
+    """Median, 90th and 99th percentile of each county, from stored summaries of the period alone."""
+    return summaries.period_quantiles(stored.where(F.col("year").between(first.year, last.year)), first, last)
+
+
+def period_quantiles(spark: SparkSession, tables_dir: str, first: dt.date = dt.date(2020, 1, 1), last: dt.date = dt.date(2020, 12, 31)) -> DataFrame:
+    """Stores the daily summaries, then answers a period from them."""
+    stored = daily_summaries_job(spark, table_path(tables_dir, "aqi_raw"), f"{work_dir(spark, 'daily_summaries')}/days")
+    return answer_period(stored, first, last)
+
+
 _DAILY = VALID + """,
 daily AS (SELECT gisjoin, d AS date, avg(aqi) AS avg_aqi FROM r GROUP BY 1, 2)"""
 

@@ -16,6 +16,7 @@ from airshed import schemas
 from airshed.functions.calendar import utc_date
 from airshed.operators import cleaning, csv_lines
 from airshed.operators.joins import join_dimension
+from airshed.operators.repair import repair
 from airshed.session import work_dir
 from airshed.sources import files, tables
 from airshed.sources.keyed import KeyedTable
@@ -44,6 +45,16 @@ def clean_readings_job(spark: SparkSession, raw_path: str, out_path: str,
     return spark.read.parquet(out_path)
 
 
+def repair_readings_job(spark: SparkSession, raw_path: str, out_path: str, quarantine_path: str) -> DataFrame:
+    """Raw readings with those repaired whose meaning is certain; what stays invalid goes to the quarantine."""
+    rows = repair(spark.read.schema(schemas.RAW_READING_WITH_FILE).parquet(raw_path))
+    (rows.where("reason is null").select("gisjoin", "aqi", "epoch_ms", "source_file", "repaired")
+     .write.mode("overwrite").parquet(out_path))
+    (rows.where("reason is not null").select(F.col("key_text").alias("gisjoin"), "aqi_text", "epoch_text", "source_file", "reason")
+     .write.mode("overwrite").parquet(quarantine_path))
+    return spark.read.parquet(out_path)
+
+
 def clean_csv_lines_job(spark: SparkSession, lines_path: str, out_path: str, quarantine_path: str) -> DataFrame:
     """Headerless CSV lines, held in a table, into stored readings; rejected lines go to the quarantine."""
     lines = spark.read.schema(schemas.CSV_LINES).parquet(lines_path)
@@ -155,6 +166,12 @@ def clean_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
                               f"{out}/quarantine")
 
 
+def repaired_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All readings whose meaning is certain, marked if they were repaired."""
+    out = work_dir(spark, "repaired_readings")
+    return repair_readings_job(spark, tables.table_path(tables_dir, "aqi_raw"), f"{out}/readings", f"{out}/quarantine")
+
+
 def clean_readings_strict(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = work_dir(spark, "clean_readings_strict")
     return clean_readings_strict_job(spark, tables.table_path(tables_dir, "aqi_raw"), f"{out}/readings")
@@ -245,3 +262,20 @@ LOCATIONS_UPSERT_SQL = "SELECT DISTINCT * FROM (" + CLEAN_LOCATIONS_SQL + ")"
 READINGS_BY_YEAR_WRITE_SQL = VALID + """
 SELECT gisjoin, aqi, epoch_ms, CAST(year(d) AS INTEGER) AS year FROM r
 """
+
+REPAIRED_READINGS_SQL = """
+WITH t AS (
+  SELECT GISJOIN AS k, aqi AS a, epoch_time."$numberLong" AS e, source_file, trim(GISJOIN, E' \\t\\r\\n') AS gisjoin,
+         regexp_replace(trim(aqi, E' \\t\\r\\n'), '\\.0+$', '') AS a2,
+         regexp_replace(trim(epoch_time."$numberLong", E' \\t\\r\\n'), '\\.0+$', '') AS e2
+  FROM aqi_raw
+),
+n AS (
+  SELECT *, CASE WHEN regexp_full_match(a2, '[+-]?[0-9]+') THEN TRY_CAST(a2 AS INTEGER) END AS aqi,
+         CASE WHEN regexp_full_match(e2, '[+-]?[0-9]+') THEN TRY_CAST(e2 AS BIGINT) END AS t
+  FROM t
+)
+SELECT gisjoin, aqi, CASE WHEN abs(t) < 100000000000 THEN t * 1000 ELSE t END AS epoch_ms, source_file,
+       k <> gisjoin OR NOT regexp_full_match(a, '[+-]?[0-9]+') OR NOT regexp_full_match(e, '[+-]?[0-9]+') OR (abs(t) < 100000000000 AND t <> 0) AS repaired
+FROM n WHERE gisjoin IS NOT NULL AND aqi IS NOT NULL AND t IS NOT NULL
+"""

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from airshed import schemas
 from airshed.functions import calendar
-from airshed.operators import cleaning, quality
+from airshed.operators import cleaning, csv_lines, quality
 from airshed.plans.inputs import dimension, locations, readings
+from airshed.session import work_dir
 from airshed.sources import tables
 from airshed.plans.sql import VALID, US_WEEK, US_WEEK_YEAR
 
@@ -21,6 +24,28 @@ def readings_deduplicated(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.first_deliveries(readings(spark, tables_dir, ("source_file", "file_time")))
 
 
+def published_mean_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far late deliveries moved each yearly mean after it was published."""
+    return quality.published_mean_revisions(readings(spark, tables_dir, ("file_time",)))
+
+
+def reconcile_feeds_job(spark: SparkSession, raw_path: str, lines_path: str, out_dir: str) -> DataFrame:
+    """Compares a raw export with flattened CSV lines; writes the ``unmatched`` readings of both."""
+    raw = cleaning.valid_readings(spark.read.schema(schemas.RAW_READING_WITH_FILE).parquet(raw_path))
+    lines = csv_lines.csv_readings(spark.read.schema(schemas.CSV_LINES).parquet(lines_path))
+    compared = quality.compare_feeds(raw, lines).persist(StorageLevel.DISK_ONLY)
+    quality.unmatched(compared).write.mode("overwrite").parquet(f"{out_dir}/unmatched")
+    quality.reconciliation(compared).write.mode("overwrite").parquet(f"{out_dir}/counties")
+    compared.unpersist()
+    return spark.read.parquet(f"{out_dir}/counties")
+
+
+def exports_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Matched and unmatched readings of the raw and the CSV feed, per county and year."""
+    return reconcile_feeds_job(spark, tables.table_path(tables_dir, "aqi_raw"), tables.table_path(tables_dir, "aqi_csv_lines"),
+                               work_dir(spark, "exports_reconciliation"))
+
+
 def county_name_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.name_collisions(locations(spark, tables_dir))
 
@@ -129,3 +154,31 @@ READINGS_DEDUPLICATED_SQL = VALID + """
 SELECT gisjoin, epoch_ms, aqi, source_file, file_time FROM r
 QUALIFY row_number() OVER (PARTITION BY gisjoin, epoch_ms, aqi ORDER BY file_time, source_file) = 1
 """
+
+PUBLISHED_MEAN_REVISIONS_SQL = VALID + """,
+y AS (
+  SELECT gisjoin, CAST(year(d) AS INTEGER) AS year, aqi,
+         file_time < CAST(make_date(year(d) + 1, 2, 1) AS TIMESTAMP) AS timely
+  FROM r
+)
+SELECT gisjoin, year, avg(aqi) FILTER (timely) AS published_aqi, count(*) FILTER (timely) AS published_readings,
+       avg(aqi) AS avg_aqi, count(*) AS readings, avg(aqi) - avg(aqi) FILTER (timely) AS revision
+FROM y GROUP BY 1, 2
+"""
+
+EXPORTS_RECONCILIATION_SQL = VALID + """,
+lines AS (
+  SELECT string_split(regexp_replace(line, E'\\r$', ''), ',') AS f FROM aqi_csv_lines
+),
+l AS (
+  SELECT trim(f[1], '"') AS gisjoin, TRY_CAST(f[2] AS INTEGER) AS aqi, TRY_CAST(f[3] AS BIGINT) AS epoch_ms
+  FROM lines WHERE len(f) = 3 AND f[1] <> '' AND regexp_full_match(f[2], '[+-]?[0-9]+') AND regexp_full_match(f[3], '[+-]?[0-9]+')
+),
+b AS (
+  SELECT gisjoin, aqi, epoch_ms, sum(a) AS a, sum(c) AS c
+  FROM (SELECT gisjoin, aqi, epoch_ms, 1 AS a, 0 AS c FROM r UNION ALL SELECT *, 0, 1 FROM l) GROUP BY 1, 2, 3
+)
+SELECT gisjoin, CAST(year(CAST(epoch_ms(epoch_ms) AS DATE)) AS INTEGER) AS year, sum(least(a, c)) AS matched,
+       sum(a - least(a, c)) AS only_raw, sum(c - least(a, c)) AS only_csv
+FROM b GROUP BY 1, 2
+"""

@@ -9,6 +9,9 @@ CASES = {
     "raw_readings_flat": (ingest.raw_readings_flat, ingest.RAW_READINGS_FLAT_SQL),
     "clean_readings": (ingest.clean_readings, ingest.CLEAN_READINGS_SQL),
     "reading_rejects": (ingest.reading_rejects, ingest.READING_REJECTS_SQL),
+    "repaired_readings": (ingest.repaired_readings, ingest.REPAIRED_READINGS_SQL),
+    "published_mean_revisions": (quality.published_mean_revisions, quality.PUBLISHED_MEAN_REVISIONS_SQL),
+    "exports_reconciliation": (quality.exports_reconciliation, quality.EXPORTS_RECONCILIATION_SQL),
     "clean_locations": (ingest.clean_locations, ingest.CLEAN_LOCATIONS_SQL),
     "locations_upsert": (ingest.locations_upsert, ingest.LOCATIONS_UPSERT_SQL),
     "readings_by_year_write": (ingest.readings_by_year_write, ingest.READINGS_BY_YEAR_WRITE_SQL),
@@ -83,8 +86,10 @@ CASES = {
 def test_query_matches_sql(spark, data_root, folder, name):
     tables_dir = f"{data_root}/{folder}"
     fn, sql = CASES[name]
-    rows = [tuple(r) for r in fn(spark, tables_dir).collect()]
-    _, duck = duck_rows(tables_dir, sql)
+    found = fn(spark, tables_dir)
+    rows = [tuple(r) for r in found.collect()]
+    names, duck = duck_rows(tables_dir, sql)
+    assert found.columns == names
     msg = same_rows(rows, duck)
     assert msg is None, msg
 
