@@ -27,8 +27,12 @@ import tiktoken
 
 #: How a text falls into parts before pairs are merged. Each part is encoded alone.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Remembered pieces or chunks of one Python worker, at most.
-REMEMBERED = 800_000
+#: Bytes that one Python worker remembers of pieces, and again of chunks, about.
+REMEMBERED = 200_000_000
+#: Bytes that a remembered piece or chunk takes besides its text and ids, about.
+_EACH = 200
+#: Characters of the longest piece, and bytes of the longest chunk, that is remembered.
+LONGEST, LONGEST_CHUNK = 64, 16_384
 #: Bytes that the rolling hash covers, and bytes of a chunk on average.
 ROLLING = 16
 CHUNK_BYTES = 512
@@ -67,6 +71,7 @@ class WordEncoder:
         self._special = [t for t in self._encoding.special_tokens_set]
         self._spaced = np.array([t[:1] == b" " for t in self.names])
         self._known: dict[str, bytes] = {}
+        self._bytes = 0
 
     def encode(self, text: str) -> bytes:
         """Ids of the whole text."""
@@ -80,7 +85,10 @@ class WordEncoder:
                 new = {p for p in rest if p not in known}
                 if "" not in new and not any(p[0].isspace() or p[-1].isspace() for p in new):
                     self._learn(rest, new)
-                    return self.alone(first) + b"".join([known[p] for p in rest])
+                    ids = self.alone(first) + b"".join([known[p] for p in rest])
+                    for p in [p for p in new if len(p) > LONGEST]:
+                        del known[p]
+                    return ids
         first, *rest = _SURE.split(text)
         return b"".join([self.alone(first), *(known.get(p) or self.alone(" " + p) for p in rest)])
 
@@ -94,10 +102,12 @@ class WordEncoder:
 
     def _learn(self, pieces: list[str], new: set[str]) -> None:
         """Encode the new pieces together. Each holds one space, at its start, which shows where its ids begin."""
-        if len(self._known) > REMEMBERED:
+        if self._bytes > REMEMBERED:
             self._known.clear()
-            new = set(pieces)
+            self._bytes = 0
+            new |= set(pieces)
         ids = np.frombuffer(self.alone(" " + " ".join(new)), np.uint32)
+        self._bytes += 2 * ids.nbytes + _EACH * len(new)
         data, starts = ids.tobytes(), (4 * np.flatnonzero(self._spaced[ids])).tolist()
         self._known.update(zip(new, [data[i:j] for i, j in pairwise([*starts, len(data)])]))
 
@@ -121,6 +131,7 @@ class ChunkEncoder:
         self._words = WordEncoder(path)
         self.names = self._words.names
         self._known: dict[bytes, tuple[str, bytes | None, str]] = {}
+        self._bytes = 0
 
     def encode(self, text: str) -> bytes:
         """Ids of the whole text."""
@@ -136,12 +147,15 @@ class ChunkEncoder:
 
     def _chunk(self, chunk: bytes) -> tuple[str, bytes | None, str]:
         """Text up to the first sure cut, ids from there to the last one, text after it."""
-        if len(self._known) > REMEMBERED // 8:
+        if self._bytes > REMEMBERED:
             self._known.clear()
+            self._bytes = 0
         text = chunk.decode()
         first, last = _SURE.search(text), len(text)
         while first and not _SURE.match(text, last):
             last = text.rfind(" ", 0, last)
         found = (text[: first.start()], self._words.encode(text[first.start() : last]), text[last:]) if first else (text, None, "")
-        self._known[chunk] = found
+        if len(chunk) <= LONGEST_CHUNK:
+            self._known[chunk] = found
+            self._bytes += 3 * len(chunk) + _EACH
         return found

@@ -48,11 +48,12 @@ def maximal(conversations: DataFrame) -> DataFrame:
 
 
 def render(conversations: DataFrame, kept: DataFrame) -> DataFrame:
-    """(conv_id, part, n_turns, text): the turns of the kept conversations between role marks.
+    """(conv_id, n_turns, text): each kept conversation as one text, its turns between role marks.
 
-    A conversation with turn numbers beyond ``BLOCK`` has several parts, to be joined in order.
+    The blocks of a long conversation are rendered apart, then put together.
     """
     turns = F.sort_array(F.collect_set(F.struct("turn", "role", "text")))
     marked = F.transform(turns, lambda t: F.concat(F.lit("<|im_start|>"), t.role, F.lit("\n"), t.text, F.lit("<|im_end|>\n")))
-    return (_turns(conversations).join(kept.select("conv_id"), "conv_id", "left_semi").groupBy("conv_id", "part")
-            .agg(marked.alias("t")).select("conv_id", "part", F.size("t").alias("n_turns"), F.array_join("t", "").alias("text")))
+    blocks = (_turns(conversations).join(kept.select("conv_id"), "conv_id", "left_semi").groupBy("conv_id", "part").agg(marked.alias("t"))
+              .select("conv_id", F.size("t").alias("n"), F.struct("part", F.array_join("t", "").alias("text")).alias("block")))
+    return blocks.groupBy("conv_id").agg(F.sum("n").alias("n_turns"), F.array_join(F.sort_array(F.collect_list("block")).text, "").alias("text"))

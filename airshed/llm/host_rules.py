@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from airshed.operators.joins import join_dimension
 from airshed.session import checkpoint_root
 
 _SPACES = " \t\n\x0b\x0c\r"
@@ -57,15 +58,17 @@ def _covered(s: Column) -> Column:
 def host_rates(judged: DataFrame, host: str = "source", failed: str = "base_failed") -> DataFrame:
     """(host, n_docs, n_failed, failure_rate): the rate is shrunk by a beta prior.
 
-    The prior has the mean and the variance of the hosts' own rates. One row, that of the prior,
-    comes to the driver.
+    The prior has the mean of the hosts' own rates, and their variance less the part that chance adds to
+    it: a host with few documents has a rate far from its true one. Where chance explains all of it, hosts
+    count as alike. One row, that of the prior, comes to the driver.
     """
     hosts = (judged.where(F.col(host).isNotNull()).groupBy(host)
              .agg(F.count(F.lit(1)).alias("n_docs"), F.sum(F.col(failed).cast("long")).alias("n_failed")))
     rate = F.col("n_failed") / F.col("n_docs")
-    prior = hosts.agg(F.avg(rate).alias("mean"), F.var_samp(rate).alias("var")).first()
+    chance = rate * (1 - rate) / (F.col("n_docs") - 1)
+    prior = hosts.where("n_docs > 1").agg(F.avg(rate).alias("mean"), (F.var_samp(rate) - F.avg(chance)).alias("var")).first()
     mean = min(max(prior["mean"] or 0.0, 1e-3), 1 - 1e-3)
-    strength = min(max(mean * (1 - mean) / max(prior["var"] or 0.0, 1e-9) - 1, 1.0), 1000.0)
+    strength = min(max(mean * (1 - mean) / max(prior["var"] or 0.0, 1e-9) - 1, 1.0), 1e6)
     return hosts.withColumn("failure_rate", (F.col("n_failed") + mean * strength) / (F.col("n_docs") + strength))
 
 
@@ -78,5 +81,5 @@ def judge(documents: DataFrame, most: float = 0.5, fewest_words: int = 10, most_
     judged = measures(documents, "doc_id", "source").withColumn("base_failed", failed).checkpoint()
     condemned = host_rates(judged).where(F.col("failure_rate") > most).select("source", F.lit(True).alias("_condemned"))
     kept = ~F.col("base_failed") & F.col("_condemned").isNull()
-    return (judged.join(condemned, "source", "left").withColumn("kept", kept)
+    return (join_dimension(judged, condemned, "source", "left").withColumn("kept", kept)
             .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "source"))

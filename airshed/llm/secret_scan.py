@@ -4,7 +4,9 @@ that look random.
 The last kind is found by entropy. A window slides over each long string of letters, digits and
 base64 marks. The counts of its characters change by one on each side per step, and the Shannon
 entropy follows from them. How much entropy is suspicious depends on the characters that the
-string is made of. Words, identifiers made of words, and UUIDs are on an allow list.
+string is made of. Words, identifiers made of words, and UUIDs are on an allow list. A string is cut into
+short stretches that overlap by a window, so the time grows with its length alone, and the search ends
+with the first suspicious one.
 
 A span is (start, rank of its kind, kind, end), in characters, end exclusive. A null text is empty.
 """
@@ -21,6 +23,8 @@ _ASSIGNED = r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["'
 #: Characters of a window. Strings shorter than that are left to the other kinds.
 WINDOW = 20
 _CANDIDATE = rf"[A-Za-z0-9+/_=-]{{{WINDOW},}}"
+#: Characters by which a stretch moves on; it is one window longer, less one.
+STRETCH = 256
 #: Words of two letters that a name in camel case often holds.
 _SHORT = "An|As|At|Be|By|Do|Go|Id|If|In|Io|Is|It|Mc|My|No|Of|On|Or|To|Ui|Up|Us|We"
 #: Capitals and small letters in an order that words, and names in camel case, don't have.
@@ -55,47 +59,72 @@ def _spans(text: Column, pattern: str, kind: str, shortest: int = 0, group: int
 
 
 def entropy(string: Column, window: int = WINDOW) -> Column:
-    """Bits a character of the most random window of ``string``; 0 if it is shorter than the window."""
-    def times_log(k: Column) -> Column:
-        return F.when(k > 1, k * F.log2(k.cast("double"))).otherwise(F.lit(0.0))
-
-    def count(part: Column, char: Column) -> Column:
-        return F.length(part) - F.length(F.replace(part, char, F.lit("")))
-
-    def step(a: Column, i: Column) -> Column:
-        # characters i - window + 1 to i - 1 stay, i comes in, i - window goes out
-        rest = F.substring(string, F.greatest(i - window + 1, F.lit(1)), F.least(i - 1, F.lit(window - 1)))
-        came = count(rest, F.substring(string, i, F.lit(1)))
-        gone = F.when(i > window, count(rest, F.substring(string, F.greatest(i - window, F.lit(1)), F.lit(1)))).otherwise(F.lit(-1))
-        total = (a.total - F.when(gone >= 0, times_log(gone + 1) - times_log(gone)).otherwise(F.lit(0.0))
-                 + times_log(came + 1) - times_log(came))
-        return F.struct(total.alias("total"), F.when(i >= window, F.least(a.least, total)).otherwise(a.least).alias("least"))
-
-    start = F.struct(F.lit(0.0).alias("total"), F.lit(window * log2(window)).alias("least"))
-    return F.aggregate(F.sequence(F.lit(1), F.greatest(F.length(string), F.lit(1))), start, step,
-                       lambda a: log2(window) - a.least / window)
-
-
-def _random(string: Column) -> Column:
+    """Bits a character of the most random window of ``string``; 0 if it is shorter than the window.
+
+    These follow from the sum of k * log2(k) over the counts k of a window's characters. A character that
+    comes in or goes out changes it by a step that depends on how often it stands in the rest of the window.
+    """
+    log = lambda k: k * log2(k) if k else 0.0
+    steps = F.array(*[F.lit(log(k + 1) - log(k)) for k in range(window)])
+
+    def step(at: Column, start: Column, size: Column) -> Column:
+        rest = F.substring(string, start, size)
+        return F.get(steps, F.length(rest) - F.length(F.replace(rest, F.substring(string, at, F.lit(1)), F.lit(""))))
+
+    # characters i - window + 1 to i - 1 stay, i comes in, i - window goes out
+    first = F.transform(F.sequence(F.lit(1), F.lit(window)), lambda i: step(i, F.lit(1), i - 1))
+    later = F.transform(F.sequence(F.lit(window + 1), F.length(string)), lambda i: (
+        step(i, i - window + 1, F.lit(window - 1)) - step(i - window, i - window + 1, F.lit(window - 1))))
+    begin = F.aggregate(first, F.lit(0.0), lambda a, x: a + x)
+    least = F.aggregate(F.when(F.length(string) > window, later).otherwise(F.array().cast("array<double>")),
+                        F.struct(begin.alias("total"), begin.alias("least")),
+                        lambda a, x: F.struct((a.total + x).alias("total"), F.least(a.least, a.total + x).alias("least")), lambda a: a.least)
+    return F.when(F.length(string) >= window, log2(window) - least / window).otherwise(F.lit(0.0))
+
+
+def _limit(string: Column) -> Column:
+    """Bits a character from which a window of ``string`` is a find; null if the string is on the allow list."""
     allowed = F.lit(False)
     for pattern in ALLOWED:
         allowed |= string.rlike(pattern)
     least = F.lit(SUSPICIOUS[-1][1])
     for pattern, bits in reversed(SUSPICIOUS[:-1]):
         least = F.when(string.rlike(pattern), F.lit(bits)).otherwise(least)
-    return F.when(allowed, F.lit(False)).otherwise(entropy(string) >= least)
+    return F.when(~allowed, least)
 
 
-def _outside(span: Column, others: Column) -> Column:
-    """The parts of ``span`` between the sorted spans ``others``, if they fill a window."""
-    part = lambda start, end: F.struct(start.alias("start"), span["rank"].alias("rank"), span.kind.alias("kind"), end.alias("end"))
-    within = F.filter(others, lambda o: (o.start < span.end) & (span.start < o.end))
-    none = F.array().cast("array<struct<start:int,rank:int,kind:string,end:int>>")
-    return F.aggregate(
-        F.concat(within, F.array(part(span.end, span.end))), F.struct(span.start.alias("at"), none.alias("parts")),
-        lambda a, o: F.struct(F.greatest(a.at, o.end).alias("at"),
-                              F.when(o.start - a.at >= WINDOW, F.concat(a.parts, F.array(part(a.at, o.start)))).otherwise(a.parts).alias("parts")),
-        lambda a: a.parts)
+def _random(string: Column, limit: Column) -> Column:
+    """Whether any window of ``string`` reaches ``limit``."""
+    stretches = F.regexp_extract_all(string, F.lit(rf"(?=(.{{1,{STRETCH + WINDOW - 1}}})).{{1,{STRETCH}}}"), F.lit(1))
+    # a window can't have more bits than there are different characters
+    various = lambda x: F.log2(F.size(F.array_distinct(F.split(x, ""))).cast("double")) >= limit
+    return F.when(limit.isNull(), F.lit(False)).otherwise(
+        F.exists(stretches, lambda x: F.when(various(x), entropy(x) >= limit).otherwise(F.lit(False))))
+
+
+def _uncovered(strings: Column, base: Column) -> Column:
+    """The parts of ``strings`` (span, string) that no base span covers, if they fill a window.
+
+    All spans are passed once, in order: ``at`` to ``end`` is what is left of the last string.
+    """
+    event = lambda span, text: F.struct(span.start.alias("start"), span["rank"].alias("rank"), span.end.alias("end"), text.alias("text"))
+    events = F.sort_array(F.concat(F.transform(base, lambda s: event(s, F.lit(""))), F.transform(strings, lambda s: event(s.span, s.string))))
+
+    def with_part(a: Column, end: Column) -> Column:
+        part = F.struct(a["at"].alias("start"), end.alias("end"), F.substring(a.text, a["at"] - a.start + 1, end - a["at"]).alias("string"))
+        return F.when(end - a["at"] >= WINDOW, F.concat(a.parts, F.array(part))).otherwise(a.parts).alias("parts")
+
+    def step(a: Column, s: Column) -> Column:
+        begins = F.struct(s.start.alias("start"), F.greatest(s.start, a.covered).alias("at"), s.end.alias("end"), s.text.alias("text"), a.covered.alias("covered"),
+                          with_part(a, a.end))
+        covers = F.struct(a.start.alias("start"), F.greatest(a["at"], s.end).alias("at"), a.end.alias("end"), a.text.alias("text"),
+                          F.greatest(a.covered, s.end).alias("covered"), with_part(a, F.least(s.start, a.end)))
+        return F.when(s["rank"] == KINDS.index("entropy"), begins).otherwise(covers)
+
+    zero, none = F.lit(0), F.array().cast("array<struct<start:int,end:int,string:string>>")
+    start = F.struct(zero.alias("start"), zero.alias("at"), zero.alias("end"), F.lit("").alias("text"), zero.alias("covered"), none.alias("parts"))
+    return F.aggregate(events, start, step, lambda a: F.when(a.end - a["at"] >= WINDOW, F.concat(a.parts, F.array(F.struct(
+        a["at"].alias("start"), a.end.alias("end"), F.substring(a.text, a["at"] - a.start + 1, a.end - a["at"]).alias("string"))))).otherwise(a.parts))
 
 
 def find(documents: DataFrame) -> DataFrame:
@@ -104,11 +133,14 @@ def find(documents: DataFrame) -> DataFrame:
     base = F.concat(_spans(text, _ASSIGNED, "assign", 12, 1), _spans(text, "AKIA[A-Z0-9]+", "access", 18),
                     _spans(text, "[0-9a-f]{16,}", "hex"))
     found = documents.withColumn("_base", F.sort_array(base)).withColumn("_long", _spans(text, _CANDIDATE, "entropy"))
-    parts = F.flatten(F.transform("_long", lambda s: _outside(s, F.col("_base"))))
-    read = F.transform(parts, lambda s: F.struct(s.alias("span"), F.regexp_replace(
-        F.substring(text, s.start + 1, s.end - s.start), _UUID, "-").alias("string")))
-    random = F.transform(F.filter(read, lambda r: _random(r.string)), lambda r: r.span)
-    return found.withColumn("spans", F.sort_array(F.concat("_base", random))).drop("_base", "_long")
+    strings = F.zip_with("_long", F.regexp_extract_all(text, F.lit(_CANDIDATE), F.lit(0)), lambda span, x: F.struct(span.alias("span"), x.alias("string")))
+    found = found.withColumn("_parts", F.when(F.size("_long") > 0, _uncovered(strings, F.col("_base"))))
+    limited = F.transform("_parts", lambda p: F.struct(p.start.alias("start"), p.end.alias("end"), F.regexp_replace(p.string, _UUID, "-").alias("string")))
+    limited = F.transform(limited, lambda p: F.struct(p.start.alias("start"), p.end.alias("end"), p.string.alias("string"), _limit(p.string).alias("limit")))
+    random = F.transform(F.filter(limited, lambda p: _random(p.string, p.limit)), lambda p: F.struct(
+        p.start.alias("start"), F.lit(KINDS.index("entropy")).alias("rank"), F.lit("entropy").alias("kind"), p.end.alias("end")))
+    spans = F.when(F.size("_parts") > 0, F.sort_array(F.concat("_base", random))).otherwise(F.col("_base"))
+    return found.withColumn("spans", spans).drop("_base", "_long", "_parts")
 
 
 def listed(spans: Column) -> Column:

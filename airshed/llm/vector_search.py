@@ -5,8 +5,9 @@ blocks. Each block of queries meets each block of vectors once, in a task of its
 best ``k`` of the block are picked by partial selection. The short lists of a query are then merged
 in steps of ``FAN_IN``, so no task gets all lists of a query at once.
 
-Vectors that are null, or hold a null or a number that isn't finite, take no part. Neither do
-vectors whose length differs from that of most. A row never finds rows of its own id.
+Vectors that are null or empty, or hold a null or a number that isn't finite, take no part. Neither do
+vectors whose length differs from that of most. Repeated rows count once; if an id has different
+vectors, the smallest counts. A row never finds itself.
 """
 
 from __future__ import annotations
@@ -77,10 +78,11 @@ def search(vectors: DataFrame, is_query: Column, k: int = 20, scale: int = 64) -
     """
     whole = vectors.select("vec_id", F.transform("embedding", lambda x: F.floor(x.cast("double") * scale)).alias("v"),
                            is_query.alias("is_query"), F.col("embedding").alias("e")).where(
-        F.col("vec_id").isNotNull() & F.col("e").isNotNull()
+        F.col("vec_id").isNotNull() & (F.size("e") > 0)
         & F.forall("e", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))))
     size = whole.groupBy(F.size("e").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    whole = whole.where(F.size("e") == (size["n"] if size else 0))
+    whole = (whole.where(F.size("e") == (size["n"] if size else 0))
+             .groupBy("vec_id").agg(F.min("v").alias("v"), F.bool_or("is_query").alias("is_query")))
     queries, tiles = _blocks(whole.where("is_query").select("vec_id", "v"), TILE, "tile")
     shards, count = _blocks(whole.select("vec_id", "v"), SHARD, "shard")
     queries = queries.withColumn("shard", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(count - 1).cast("long"))))
