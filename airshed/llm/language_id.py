@@ -18,7 +18,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airshed.llm.textbytes import ALPHANUMERIC, lower, slices
@@ -26,7 +26,7 @@ from airshed.llm.textbytes import ALPHANUMERIC, lower, slices
 UNDETERMINED = "und"
 #: Hash buckets of three-byte groups.
 BUCKETS = 4096
-#: Texts of one language that its centroids are fitted on, at most, and centroids of each.
+#: Texts of one language that its centroids are fitted on, about, and centroids of each.
 SAMPLE_ROWS = 800
 CENTROIDS = 3
 #: Share of the fitted texts that lie within a centroid's radius.
@@ -90,20 +90,21 @@ def inverse_document_frequency(documents: DataFrame) -> np.ndarray:
 def fit(documents: DataFrame, learn: Column) -> LanguageModel:
     """Learn from the rows where ``learn`` holds and both text and lang are known.
 
-    Document frequencies come from all of them, centroids from ``SAMPLE_ROWS`` of each language.
+    Document frequencies come from all of them, centroids from about ``SAMPLE_ROWS`` of each language.
     """
     known = documents.where(learn & F.col("text").isNotNull() & F.col("lang").isNotNull()).select("doc_id", "text", "lang")
     idf = inverse_document_frequency(known)
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = known.select("lang", "doc_id").withColumn("nth", F.row_number().over(order)).where(F.col("nth") <= SAMPLE_ROWS)
+    # a share of each language's rows by their hash, so that no task has to rank all rows of a language
+    sizes = known.groupBy("lang").agg(F.count(F.lit(1)).alias("n"))
+    drawn = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / (1 << 30) < SAMPLE_ROWS / F.col("n")
 
     def clusters(sample: pd.DataFrame) -> pd.DataFrame:
-        sample = sample.head(SAMPLE_ROWS)  # repeated ids may bring more
+        sample = sample.sort_values("doc_id")
         x = np.concatenate([_vectors(found, idf) for _, found in counts(pa.array(sample["text"], pa.string()))])
         centroids, radius = _cluster(x)
         return pd.DataFrame({"lang": sample["lang"].iloc[0], "centroid": [c.tobytes() for c in centroids], "radius": radius})
 
-    found = (known.join(F.broadcast(chosen.select("lang", "doc_id")), ["lang", "doc_id"]).groupBy("lang")
+    found = (known.join(F.broadcast(sizes), "lang").where(drawn).groupBy("lang")
              .applyInPandas(clusters, "lang string, centroid binary, radius double").orderBy("lang", "centroid").collect())
     centroids = np.stack([np.frombuffer(r.centroid, np.float32) for r in found]) if found else np.zeros((0, BUCKETS), np.float32)
     return LanguageModel(idf, [r.lang for r in found], centroids, np.array([r.radius for r in found]))
