@@ -8,6 +8,7 @@ environment; nothing here hard-codes a cluster setting.
 from __future__ import annotations
 
 import argparse
+import datetime as dt
 
 from airshed.session import build_session
 
@@ -26,6 +27,10 @@ def main(argv: list[str] | None = None) -> None:
 
     job("clean-readings", "raw", "out", quarantine=None)
     job("clean-readings-strict", "raw", "out")
+    job("repair-readings", "raw", "out", "quarantine")
+    job("reconcile-feeds", "raw", "lines", "out")
+    job("daily-summaries", "raw", "out")
+    job("period-quantiles", "summaries", "out", first="2020-01-01", last="2020-12-31")
     job("clean-json-exports", "exports", "out", "quarantine")
     job("clean-locations", "features", "out")
     job("clean-location-exports", "exports", "out")
@@ -46,10 +51,11 @@ def main(argv: list[str] | None = None) -> None:
     job("stream-readings", "landing", "out", "checkpoint", files_per_batch=1000)
     job("stream-yearly-means", "landing", "table", "checkpoint", files_per_batch=1000)
     job("stream-daily-means", "landing", "out", "checkpoint", files_per_batch=1000)
+    job("stream-first-alerts", "landing", "out", "checkpoint", files_per_batch=1000)
     a = p.parse_args(argv)
 
     spark = build_session(app=f"airshed-{a.job}")
-    from airshed.plans import ingest, jobs, models
+    from airshed.plans import health, ingest, jobs, models, quality
     from airshed.streaming import jobs as stream_jobs
     from airshed.streaming.sources import export_stream
 
@@ -57,6 +63,15 @@ def main(argv: list[str] | None = None) -> None:
         ingest.clean_readings_job(spark, a.raw, a.out, a.quarantine)
     elif a.job == "clean-readings-strict":
         ingest.clean_readings_strict_job(spark, a.raw, a.out)
+    elif a.job == "repair-readings":
+        ingest.repair_readings_job(spark, a.raw, a.out, a.quarantine)
+    elif a.job == "reconcile-feeds":
+        quality.reconcile_feeds_job(spark, a.raw, a.lines, a.out)
+    elif a.job == "daily-summaries":
+        health.daily_summaries_job(spark, a.raw, a.out)
+    elif a.job == "period-quantiles":
+        first, last = (dt.date.fromisoformat(d) for d in (a.first, a.last))
+        health.answer_period(spark.read.parquet(a.summaries), first, last).write.mode("overwrite").parquet(a.out)
     elif a.job == "clean-json-exports":
         ingest.clean_json_exports_job(spark, a.exports, a.out, a.quarantine)
     elif a.job == "clean-locations":
@@ -100,6 +115,8 @@ def main(argv: list[str] | None = None) -> None:
     elif a.job == "stream-daily-means":
         stream_jobs.daily_means_watermark_stream(export_stream(spark, a.landing, a.files_per_batch), a.out,
                                                  a.checkpoint)
+    elif a.job == "stream-first-alerts":
+        stream_jobs.first_alerts_stream(export_stream(spark, a.landing, a.files_per_batch), a.out, a.checkpoint)
 
 
 if __name__ == "__main__":
