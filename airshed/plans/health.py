@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airshed import schemas
-from airshed.operators import cleaning, health, profiles, series, summaries
+from airshed.operators import alignment, cleaning, health, profiles, series, summaries
 from airshed.plans.inputs import dimension, readings
 from airshed.plans.sql import VALID
 from airshed.session import work_dir
@@ -45,6 +45,12 @@ def county_trend_season(spark: SparkSession, tables_dir: str) -> DataFrame:
     return series.trend_season(profiles.county_monthly_means(readings(spark, tables_dir)))
 
 
+def similar_counties(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Five peers of each county: those whose monthly means run most alike, even if shifted in time."""
+    monthly = profiles.county_monthly_means(readings(spark, tables_dir))
+    return alignment.similar_series(alignment.county_series(monthly, dimension(spark, tables_dir)))
+
+
 def daily_summaries_job(spark: SparkSession, raw_path: str, out_path: str) -> DataFrame:
     """Stores one summary per county and date, in a folder for each year."""
     found = summaries.daily_summaries(cleaning.valid_readings(spark.read.schema(schemas.RAW_READING_WITH_FILE).parquet(raw_path)))
