@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airshed import schemas
-from airshed.operators import alignment, cleaning, health, profiles, series, summaries
+from airshed.operators import alignment, cleaning, comparison, health, joins, profiles, series, summaries, trends
 from airshed.plans.inputs import dimension, readings
 from airshed.plans.sql import VALID
 from airshed.session import work_dir
@@ -51,6 +51,26 @@ def similar_counties(spark: SparkSession, tables_dir: str) -> DataFrame:
     return alignment.similar_series(alignment.county_series(monthly, dimension(spark, tables_dir)))
 
 
+def measure_effect_job(yearly: DataFrame, county: str, out_path: str, measure_year: int = 2020, first: int = 2010, last: int = 2022) -> DataFrame:
+    """Stores the comparison counties of ``county`` with their weights, and returns the effect of the measure by year."""
+    studied = yearly.where(F.col("year").between(first, last))
+    comparison.comparison_weights(studied, county, measure_year).write.mode("overwrite").parquet(out_path)
+    weights = yearly.sparkSession.read.schema("gisjoin string, weight double").parquet(out_path)
+    return comparison.measure_effect(studied, county, weights)
+
+
+def measure_effect(spark: SparkSession, tables_dir: str, county: str | None = None) -> DataFrame:
+    """What changed from 2020 on in one county, by default the one with the most readings."""
+    known = joins.join_dimension(readings(spark, tables_dir), dimension(spark, tables_dir).select("gisjoin"), "gisjoin", "left_semi")
+    out = work_dir(spark, "measure_effect")
+    trends.yearly_means_counted(known).write.parquet(f"{out}/yearly")
+    yearly = spark.read.schema("gisjoin string, year int, avg_aqi double, readings long").parquet(f"{out}/yearly")
+    if county is None:
+        most = yearly.groupBy("gisjoin").agg(F.sum("readings").alias("n")).orderBy(F.desc("n"), "gisjoin").first()
+        county = most.gisjoin if most else ""
+    return measure_effect_job(yearly.drop("readings"), county, f"{out}/weights")
+
+
 def daily_summaries_job(spark: SparkSession, raw_path: str, out_path: str) -> DataFrame:
     """Stores one summary per county and date, in a folder for each year."""
     found = summaries.daily_summaries(cleaning.valid_readings(spark.read.schema(schemas.RAW_READING_WITH_FILE).parquet(raw_path)))

@@ -12,6 +12,7 @@ from airshed.operators import cleaning, csv_lines, quality
 from airshed.plans.inputs import dimension, locations, readings
 from airshed.session import work_dir
 from airshed.sources import tables
+from airshed.sources.withdrawals import ExportStore
 from airshed.plans.sql import VALID, US_WEEK, US_WEEK_YEAR
 
 
@@ -29,6 +30,22 @@ def published_mean_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.published_mean_revisions(readings(spark, tables_dir, ("file_time",)))
 
 
+def store_exports_job(spark: SparkSession, raw_path: str, store_path: str) -> ExportStore:
+    """Stores the valid readings of a raw export with their files and means, so that files can be withdrawn."""
+    store = ExportStore(spark, store_path)
+    store.store(cleaning.valid_readings(spark.read.schema(schemas.RAW_READING_WITH_FILE).parquet(raw_path), ("source_file",)))
+    return store
+
+
+def withdraw_export(spark: SparkSession, tables_dir: str, source_files: list[str] | None = None) -> DataFrame:
+    """Stores all exports, then withdraws faulty files: by default the one with the most readings."""
+    store = store_exports_job(spark, tables.table_path(tables_dir, "aqi_raw"), f"{work_dir(spark, 'withdraw_export')}/store")
+    if source_files is None:
+        fullest = store.readings().groupBy("source_file").count().orderBy(F.desc("count"), "source_file").first()
+        source_files = [fullest.source_file] if fullest else []
+    return store.withdraw(source_files)
+
+
 def reconcile_feeds_job(spark: SparkSession, raw_path: str, lines_path: str, out_dir: str) -> DataFrame:
     """Compares a raw export with flattened CSV lines; writes the ``unmatched`` readings of both."""
     raw = cleaning.valid_readings(spark.read.schema(schemas.RAW_READING_WITH_FILE).parquet(raw_path))
@@ -182,3 +199,11 @@ SELECT gisjoin, CAST(year(CAST(epoch_ms(epoch_ms) AS DATE)) AS INTEGER) AS year,
        sum(a - least(a, c)) AS only_raw, sum(c - least(a, c)) AS only_csv
 FROM b GROUP BY 1, 2
 """
+
+WITHDRAW_EXPORT_SQL = VALID + """,
+fullest AS (SELECT source_file AS f FROM r GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 1)
+SELECT gisjoin, CAST(year(d) AS INTEGER) AS year, count(*) FILTER (WHERE source_file = f) AS removed,
+       count(*) FILTER (WHERE source_file <> f) AS readings, avg(aqi) AS avg_aqi_before,
+       avg(aqi) FILTER (WHERE source_file <> f) AS avg_aqi
+FROM r, fullest GROUP BY 1, 2 HAVING removed > 0
+"""

@@ -12,6 +12,7 @@ CASES = {
     "repaired_readings": (ingest.repaired_readings, ingest.REPAIRED_READINGS_SQL),
     "published_mean_revisions": (quality.published_mean_revisions, quality.PUBLISHED_MEAN_REVISIONS_SQL),
     "exports_reconciliation": (quality.exports_reconciliation, quality.EXPORTS_RECONCILIATION_SQL),
+    "withdraw_export": (quality.withdraw_export, quality.WITHDRAW_EXPORT_SQL),
     "clean_locations": (ingest.clean_locations, ingest.CLEAN_LOCATIONS_SQL),
     "locations_upsert": (ingest.locations_upsert, ingest.LOCATIONS_UPSERT_SQL),
     "readings_by_year_write": (ingest.readings_by_year_write, ingest.READINGS_BY_YEAR_WRITE_SQL),
