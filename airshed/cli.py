@@ -29,6 +29,8 @@ def main(argv: list[str] | None = None) -> None:
     job("clean-readings-strict", "raw", "out")
     job("repair-readings", "raw", "out", "quarantine")
     job("reconcile-feeds", "raw", "lines", "out")
+    job("store-exports", "raw", "store")
+    job("withdraw-export", "store", "source_file", "out")
     job("daily-summaries", "raw", "out")
     job("period-quantiles", "summaries", "out", first="2020-01-01", last="2020-12-31")
     job("clean-json-exports", "exports", "out", "quarantine")
@@ -56,6 +58,7 @@ def main(argv: list[str] | None = None) -> None:
 
     spark = build_session(app=f"airshed-{a.job}")
     from airshed.plans import health, ingest, jobs, models, quality
+    from airshed.sources.withdrawals import ExportStore
     from airshed.streaming import jobs as stream_jobs
     from airshed.streaming.sources import export_stream
 
@@ -67,6 +70,10 @@ def main(argv: list[str] | None = None) -> None:
         ingest.repair_readings_job(spark, a.raw, a.out, a.quarantine)
     elif a.job == "reconcile-feeds":
         quality.reconcile_feeds_job(spark, a.raw, a.lines, a.out)
+    elif a.job == "store-exports":
+        quality.store_exports_job(spark, a.raw, a.store)
+    elif a.job == "withdraw-export":
+        ExportStore(spark, a.store).withdraw([a.source_file]).write.mode("overwrite").parquet(a.out)
     elif a.job == "daily-summaries":
         health.daily_summaries_job(spark, a.raw, a.out)
     elif a.job == "period-quantiles":

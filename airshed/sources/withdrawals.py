@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,7 +42,13 @@ class ExportStore:
         self.path = path.rstrip("/")
 
     def _now(self) -> Row:
-        return self.spark.read.schema(_LOG).parquet(f"{self.path}/log").orderBy(F.desc("version")).first()
+        """The last row of the log; version 0, without folders, before anything is stored."""
+        try:
+            return self.spark.read.schema(_LOG).parquet(f"{self.path}/log").orderBy(F.desc("version")).first()
+        except AnalysisException as e:
+            if "PATH_NOT_FOUND" in str(e):
+                return Row(version=0, readings={}, weekly=None, yearly=None)
+            raise
 
     def _read(self, folders: list[str]) -> DataFrame:
         if not folders:
@@ -65,10 +72,10 @@ class ExportStore:
         self.spark.createDataFrame([(version, readings, weekly, yearly)], _LOG).coalesce(1).write.mode("append").parquet(f"{self.path}/log")
 
     def store(self, readings: DataFrame) -> None:
-        """Stores the first rows: valid readings (gisjoin, aqi, epoch_ms, source_file)."""
+        """Stores valid readings (gisjoin, aqi, epoch_ms, source_file) in place of any stored before."""
         parts = self._write_readings(readings.select("gisjoin", "aqi", "epoch_ms", "source_file"))
         stored = self._read(list(parts.values()))
-        self._log(1, parts, self._write(_totals(stored, WEEK), "weekly"), self._write(_totals(stored, YEAR), "yearly"))
+        self._log(self._now().version + 1, parts, self._write(_totals(stored, WEEK), "weekly"), self._write(_totals(stored, YEAR), "yearly"))
 
     def readings(self) -> DataFrame:
         return self._read(list(self._now().readings.values()))
