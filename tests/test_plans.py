@@ -40,3 +40,15 @@ def test_dimension_broadcast_only_within_the_checked_size(spark):
     assert "broadcast" in small.lower()
     assert "broadcast" not in big.lower()
     assert sorted(map(tuple, join_dimension(facts, dim, max_rows=2).collect())) == [("G1", 5, "S"), ("G2", 7, "T")]
+
+
+def test_repair_mends_each_text_once(spark):
+    from airshed.operators.repair import repair
+    from tests.helpers import raw
+    # made-up rows: one in order, one to mend, one that stays invalid
+    rows = repair(raw(spark, [("A", "42", "1577836800000", "f"), (" A", "42.0", "1577836800", "f"), ("A", "42.5", "1577836800000", "f")]))
+    valid = rows.where("reason is null")
+    filters = [line for line in valid._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Filter" in line]
+    assert filters and not any("regexp_replace" in line for line in filters)
+    assert [tuple(r) for r in valid.select("gisjoin", "aqi", "epoch_ms", "repaired").collect()] == [
+        ("A", 42, 1577836800000, False), ("A", 42, 1577836800000, True)]
