@@ -141,14 +141,13 @@ def decade_max_rise(yearly: DataFrame, offset: int = 10) -> DataFrame:
 def calendar_decade_max_rise(yearly: DataFrame, span: int = 10) -> DataFrame:
     """Largest positive change from year y to year y + span, both observed.
 
-    The pairing is an equi-join on (gisjoin, year + span), so each county-
-    year meets at most one partner.  Counties with no pair keep a row.
+    A range frame holds just the year ``span`` later, so the means are
+    computed once and each county-year meets at most one partner.  Counties
+    with no pair keep a row.
     """
-    later = yearly.select("gisjoin", (F.col("year") - span).alias("from_year"),
-                          F.col("year").alias("to_year"), F.col("avg_aqi").alias("later_avg"))
-    base = yearly.select("gisjoin", F.col("year").alias("from_year"), "avg_aqi")
-    pairs = base.join(later, ["gisjoin", "from_year"], "left").withColumn(
-        "delta", F.col("later_avg") - F.col("avg_aqi"))
+    later = Window.partitionBy("gisjoin").orderBy("year").rangeBetween(span, span)
+    pairs = yearly.select("gisjoin", F.col("year").alias("from_year"), (F.col("year") + span).alias("to_year"),
+                          F.when(F.col("gisjoin").isNotNull(), F.max("avg_aqi").over(later) - F.col("avg_aqi")).alias("delta"))
     return largest_positive(pairs, F.col("delta"), [F.col("from_year")], ["from_year", "to_year"])
 
 

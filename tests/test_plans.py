@@ -42,6 +42,15 @@ def test_dimension_broadcast_only_within_the_checked_size(spark):
     assert sorted(map(tuple, join_dimension(facts, dim, max_rows=2).collect())) == [("G1", 5, "S"), ("G2", 7, "T")]
 
 
+def test_calendar_decades_compute_the_yearly_means_once(spark):
+    from airshed.operators.trends import calendar_decade_max_rise, yearly_means
+    from tests.helpers import ms, readings
+    r = readings(spark, [("A", 10, ms(2001, 1, 1)), ("A", 25, ms(2011, 1, 1)), ("A", 99, ms(2012, 1, 1)), ("B", 5, ms(2011, 1, 1))])
+    rises = calendar_decade_max_rise(yearly_means(r))
+    assert "Join" not in rises._jdf.queryExecution().optimizedPlan().toString()
+    assert sorted(map(tuple, rises.collect())) == [("A", 2001, 2011, 15.0), ("B", None, None, 0.0)]
+
+
 def test_repair_mends_each_text_once(spark):
     from airshed.operators.repair import repair
     from tests.helpers import raw
