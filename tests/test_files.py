@@ -237,3 +237,14 @@ def test_every_export_is_read_or_reported(spark, tmp_path):
     broken = sorted(r.source_file for r in rows if r.broken)
     assert broken == sorted(f"{n}.json" for n in ("empty", "blank", "two", "listed", "tail", "cut", "object", "New York+1"))
     assert sum(r.source_file == "mixed.json" for r in rows) == 4  # what isn't a reading is rejected later, not lost
+
+
+def test_a_json_file_is_parsed_once(spark, tmp_path):
+    (tmp_path / "a.json").write_text('[{"GISJOIN": "G1", "aqi": 7}, 5]')
+    (tmp_path / "b.json").write_text("[]")
+    (tmp_path / "c.json").write_text('[{"GISJOIN": "G1"')  # cut off on purpose
+    raw = files.read_raw_readings(spark, str(tmp_path))
+    assert sorted((r.source_file, r.GISJOIN or "", r.broken) for r in raw.collect()) == [
+        ("a.json", "", False), ("a.json", "G1", False), ("c.json", "", True)]
+    plan = raw._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json(ArrayType(ArrayType(StructType") == 1
