@@ -61,12 +61,10 @@ def clean_readings_stream(stream: DataFrame, readings_dir: str, quarantine_dir:
     cols = ["gisjoin", "aqi", "epoch_ms"] + (["source_file"] if keep_source_file else [])
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        classified, stream_id = cleaning.classify(batch).persist(), _stream_id(batch.sparkSession, checkpoint_dir)
-        _write_batch(classified.where(F.col("reason").isNull()).select(*cols), readings_dir, stream_id, batch_id)
-        _write_batch(classified.where(F.col("reason").isNotNull())
-                               .select("gisjoin", "aqi_text", "epoch_text", "source_file", "reason"),
-                               quarantine_dir, stream_id, batch_id)
-        classified.unpersist()
+        # both writes read the arriving files: a large batch held in between would not fit in memory
+        stream_id = _stream_id(batch.sparkSession, checkpoint_dir)
+        _write_batch(cleaning.valid_readings(batch, tuple(cols[3:])), readings_dir, stream_id, batch_id)
+        _write_batch(cleaning.rejected_readings(batch), quarantine_dir, stream_id, batch_id)
 
     return _run(stream.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint_dir), available_now)
 
