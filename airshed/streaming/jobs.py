@@ -200,24 +200,22 @@ def daily_means_watermark_stream(stream: DataFrame, out_dir: str, checkpoint_dir
     state_dir, late_dir, part_dir = f"{out_dir}/state", f"{out_dir}/late", f"{out_dir}/partials"
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.persist()
-        valid = _valid(rows)
+        valid = _valid(batch)
         stream_id = _stream_id(spark, checkpoint_dir)
         # a replayed batch must not see the mark that it left itself
         prev = _read_batches(spark, state_dir, "high_water bigint, stream string, batch bigint").where(
             (F.col("stream") != stream_id) | (F.col("batch") < batch_id))
         before = prev.agg(F.max("high_water").alias("hw")).collect()[0]["hw"]
         # One row per export file of this batch; its size is bounded by the files per trigger.
-        files = (rows.select("source_file", "file_time").distinct()
-                 .join(valid.groupBy("source_file").agg(F.max("epoch_ms").alias("fmax")), "source_file", "left"))
+        # Only these are held. The readings are read again for each output, so memory doesn't limit a batch.
+        files = valid.groupBy("source_file").agg(F.max("epoch_ms").alias("fmax"), F.min("file_time").alias("file_time"))
         order = Window.orderBy("file_time", "source_file").rowsBetween(Window.unboundedPreceding, -1)
         bounds = (files.withColumn("earlier", F.max("fmax").over(order))
                   .withColumn("bound", F.greatest(F.col("earlier"), F.lit(before).cast("bigint"))
                               - F.lit(late_after_ms))
                   .persist())
         tagged = (valid.join(F.broadcast(bounds.select("source_file", "bound")), "source_file", "left")
-                  .withColumn("late", F.coalesce(F.col("epoch_ms") < F.col("bound"), F.lit(False)))
-                  .persist())
+                  .withColumn("late", F.coalesce(F.col("epoch_ms") < F.col("bound"), F.lit(False))))
         _write_batch(tagged.where("late").select("gisjoin", "aqi", "epoch_ms", "source_file"),
                                late_dir, stream_id, batch_id)
         partial = tagged.where(~F.col("late")).groupBy("gisjoin", utc_date("epoch_ms").alias("date")).agg(
@@ -226,8 +224,7 @@ def daily_means_watermark_stream(stream: DataFrame, out_dir: str, checkpoint_dir
         high = bounds.agg(F.greatest(F.max("fmax"), F.lit(before).cast("bigint")).alias("high_water"),
                           F.lit(stream_id).alias("stream"), F.lit(batch_id).cast("bigint").alias("batch"))
         _write_batch(high.coalesce(1), state_dir, stream_id, batch_id)
-        for df in (tagged, bounds, rows):
-            df.unpersist()
+        bounds.unpersist()
 
     return _run(stream.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint_dir), available_now)
 

@@ -71,11 +71,17 @@ def test_county_names_with_line_breaks_come_back(spark, tmp_path):
     assert sorted(tuple(r) for r in files.read_locations_csv(spark, f"{tmp_path}/l").collect()) == rows
 
 
-def test_a_batch_of_readings_is_not_held_in_memory(spark, tmp_path, monkeypatch):
+@pytest.mark.parametrize("job", ["clean", "daily"])
+def test_a_batch_of_readings_is_not_held_in_memory(spark, tmp_path, monkeypatch, job):
     land(spark, f"{tmp_path}/in", "f", [(n, ms(2020, 1, 1)) for n in range(50)])
     frame, held = type(spark.range(1)), [0]
     persist = frame.persist
     monkeypatch.setattr(frame, "persist", lambda df, *level: held.append(df.count()) or persist(df, *level))
-    jobs.clean_readings_stream(export_stream(spark, f"{tmp_path}/in"), f"{tmp_path}/r", f"{tmp_path}/q", f"{tmp_path}/ck")
-    assert jobs.read_clean_readings(spark, f"{tmp_path}/r").count() == 50
+    stream = export_stream(spark, f"{tmp_path}/in")
+    if job == "clean":
+        jobs.clean_readings_stream(stream, f"{tmp_path}/r", f"{tmp_path}/q", f"{tmp_path}/ck")
+        assert jobs.read_clean_readings(spark, f"{tmp_path}/r").count() == 50
+    else:
+        jobs.daily_means_watermark_stream(stream, f"{tmp_path}/d", f"{tmp_path}/ck")
+        assert [r.readings for r in jobs.read_daily_means(spark, f"{tmp_path}/d").collect()] == [50]
     assert max(held) <= 1  # one row for the export file
