@@ -14,7 +14,6 @@ from collections.abc import Iterator
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from airshed.functions.calendar import utc_date, weekday_name
 from airshed.operators import cleaning
@@ -152,26 +151,27 @@ ALERTS = "gisjoin string, date date, aqi int, source_file string, file_time time
 def first_alerts_stream(stream: DataFrame, alerts_dir: str, checkpoint_dir: str, above: int = 150, available_now: bool = True):
     """One alert per county and UTC date, from the first export file with a reading above ``above``.
 
-    The state store remembers each county and date that has had its alert, so a batch costs what its own
-    high readings cost, however many alerts there were before. A batch that failed is run again from the
-    state before it and overwrites what it wrote.
+    Each batch is first cut down to one alert per county and date. The state store remembers each county and
+    date that has had its alert, so a batch costs what its own high readings cost, however many alerts there
+    were before. A batch that failed is run again from the state before it and overwrites what it wrote.
     """
     high = (_valid(stream).where(F.col("aqi") > above)
             .select("gisjoin", utc_date("epoch_ms").alias("date"), "aqi", "source_file", "file_time"))
 
-    def alert(key: tuple, parts: Iterator[pd.DataFrame], sent: GroupState) -> Iterator[pd.DataFrame]:
-        first = None
-        for rows in parts:
-            rows = rows if first is None else pd.concat([first, rows])
-            first = rows.sort_values(["file_time", "source_file", "aqi"], ascending=[True, True, False]).head(1)
-        if not sent.exists and first is not None:
-            sent.update((True,))
-            yield first[["gisjoin", "date", "aqi", "source_file", "file_time"]]
+    def first(rows: pd.DataFrame) -> pd.DataFrame:
+        return (rows.sort_values(["file_time", "source_file", "aqi"], ascending=[True, True, False])
+                .drop_duplicates(["gisjoin", "date"]))
+
+    def first_of_batch(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        found = [first(rows) for rows in parts]
+        if found:
+            yield first(pd.concat(found))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         _write_batch(batch, alerts_dir, _stream_id(batch.sparkSession, checkpoint_dir), batch_id)
 
-    alerts = high.groupBy("gisjoin", "date").applyInPandasWithState(alert, ALERTS, "sent boolean", "append", GroupStateTimeout.NoTimeout)
+    # all rows of a county and date meet in one task, which sees them as a whole
+    alerts = high.repartition("gisjoin", "date").mapInPandas(first_of_batch, ALERTS).dropDuplicates(["gisjoin", "date"])
     return _run(alerts.writeStream.outputMode("append").foreachBatch(sink).option("checkpointLocation", checkpoint_dir), available_now)
 
 

@@ -49,3 +49,13 @@ def test_each_alert_is_sent_once_over_stops_within_a_batch(spark, tmp_path, monk
         run()
         alerts = sorted(tuple(r) for r in jobs.read_first_alerts(spark, f"{tmp_path}/alerts").collect())
         assert alerts == plain_alerts(rows)
+
+
+def test_alerts_are_not_worked_out_one_by_one(spark, tmp_path):
+    """A Python call for each county and date would take milliseconds, and there are as many as there are alerts."""
+    day = dt.datetime(2020, 1, 1)
+    land(spark, f"{tmp_path}/in", [(f"G{n}", 151 + k, ms(2020, 1, 1), f"f{k}", day) for n in range(300) for k in range(2)])
+    query = jobs.first_alerts_stream(export_stream(spark, f"{tmp_path}/in"), f"{tmp_path}/alerts", f"{tmp_path}/ck")
+    assert {s["operatorName"] for p in query.recentProgress for s in p["stateOperators"]} == {"dedupe"}
+    alerts = jobs.read_first_alerts(spark, f"{tmp_path}/alerts").collect()
+    assert len(alerts) == 300 and {(a.aqi, a.source_file) for a in alerts} == {(151, "f0")}
