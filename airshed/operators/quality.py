@@ -14,8 +14,11 @@ def duplicate_readings(typed: DataFrame) -> DataFrame:
 
     ``typed`` holds valid readings with their ``source_file``.
     """
-    return (typed.groupBy("gisjoin", "epoch_ms", "aqi")
-            .agg(F.count(F.lit(1)).alias("copies"), F.size(F.collect_set("source_file")).cast("bigint").alias("files"))
+    reading = ["gisjoin", "epoch_ms", "aqi"]
+    # One shuffle brings all copies together, and both counts follow it. A set of file names for each reading
+    # would make Spark sort all readings, twice and mostly on disk.
+    by_file = typed.repartition(*reading).groupBy(*reading, "source_file").agg(F.count(F.lit(1)).alias("copies"))
+    return (by_file.groupBy(*reading).agg(F.sum("copies").alias("copies"), F.count("source_file").alias("files"))
             .where(F.col("copies") > 1))
 
 

@@ -1,5 +1,6 @@
 """Plan shape: broadcast joins, no row-at-a-time Python, partial aggregation."""
 
+from airshed.operators.quality import duplicate_readings
 from airshed.plans import profiles, ranking, trends
 
 
@@ -61,3 +62,13 @@ def test_repair_mends_each_text_once(spark):
     assert filters and not any("regexp_replace" in line for line in filters)
     assert [tuple(r) for r in valid.select("gisjoin", "aqi", "epoch_ms", "repaired").collect()] == [
         ("A", 42, 1577836800000, False), ("A", 42, 1577836800000, True)]
+
+
+def test_repeated_readings_are_counted_without_sorting_all_readings(spark):
+    rows = [("G1", 0, 5, "a"), ("G1", 0, 5, "a"), ("G1", 0, 5, "b"), ("G1", 0, 6, "a"), ("G2", 1, 5, "b"), ("G2", 1, 5, "b")]
+    found = duplicate_readings(spark.createDataFrame(rows, "gisjoin string, epoch_ms long, aqi int, source_file string"))
+    assert sorted(tuple(r) for r in found.collect()) == [("G1", 0, 5, 3, 2), ("G2", 1, 5, 2, 1)]
+    plan = found._jdf.queryExecution().sparkPlan().toString()
+    assert "HashAggregate" in plan and "ObjectHashAggregate" not in plan and "SortAggregate" not in plan
+    executed = found._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[-1]
+    assert executed.count("Exchange") == 1
