@@ -19,17 +19,20 @@ INTEGER_TEXT = r"^[+-]?[0-9]+\z"
 _CSV_SEPARATOR = r',(?=[^"]*+(?:"[^"]*+"[^"]*+)*+\z)'
 
 
-def parse_int(text: Column, type_name: str = "int") -> Column:
-    """The integer value of ``text``, or null when it is not valid integer text.
+def is_int(text: Column, type_name: str = "int") -> Column:
+    """Whether ``text`` is valid integer text of the type; false for a missing text.
 
     Text that equals the parsed number printed back (``42``, ``-1``) is
     accepted without the regular expression; only other forms, such as
     ``+7``, ``007`` or `` 42``, pay for the shape test.
     """
     parsed = text.try_cast(type_name)
-    return (F.when(parsed.isNull(), F.lit(None).cast(type_name))
-             .when(parsed.cast("string") == text, parsed)
-             .when(text.rlike(INTEGER_TEXT), parsed))
+    return F.coalesce((parsed.cast("string") == text) | (parsed.isNotNull() & text.rlike(INTEGER_TEXT)), F.lit(False))
+
+
+def parse_int(text: Column, type_name: str = "int") -> Column:
+    """The integer value of ``text``, or null when it is not valid integer text."""
+    return F.when(is_int(text, type_name), text.try_cast(type_name))
 
 
 def csv_fields(line: Column) -> Column:

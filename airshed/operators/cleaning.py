@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airshed.functions.text import parse_int
+from airshed.functions.text import is_int, parse_int
 
 REASON_BROKEN = "broken_file"
 REASON_KEY = "missing_key"
@@ -55,9 +55,18 @@ def classify(raw: DataFrame) -> DataFrame:
     return typed.withColumn("reason", first)
 
 
+def _is_valid(flat: DataFrame) -> Column:
+    """Whether a flattened row has no failing test; never null."""
+    valid = F.col("gisjoin").isNotNull() & is_int(F.col("aqi_text"), "int") & is_int(F.col("epoch_text"), "bigint")
+    return valid & ~F.coalesce("broken", F.lit(False)) if "broken" in flat.columns else valid
+
+
 def valid_readings(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """The typed readings table: gisjoin, aqi, epoch_ms (plus ``keep`` columns)."""
-    return classify(raw).where(F.col("reason").isNull()).select("gisjoin", "aqi", "epoch_ms", *keep)
+    flat = flatten_raw(raw)
+    # the texts of a valid row have passed their shape test, so a plain cast gives their values
+    return flat.where(_is_valid(flat)).select(
+        "gisjoin", F.col("aqi_text").try_cast("int").alias("aqi"), F.col("epoch_text").try_cast("bigint").alias("epoch_ms"), *keep)
 
 
 def rejected_readings(raw: DataFrame) -> DataFrame:

@@ -92,3 +92,8 @@ def test_csv_lines_match_python_csv(spark, data_root):
     rejects = csv_lines.csv_rejects(lines).count()
     blanks = lines.where(F.regexp_replace("line", "\r$", "") == "").count()
     assert len(got) + rejects + blanks == lines.count()
+
+
+def test_validation_parses_each_text_only_a_few_times(spark):
+    valid = cleaning.valid_readings(raw(spark, ODD_ROWS))._jdf.queryExecution().optimizedPlan().toString()
+    assert valid.count("as int)") == valid.count("as bigint)") == 3
