@@ -71,8 +71,8 @@ def valid_readings(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
 
 def rejected_readings(raw: DataFrame) -> DataFrame:
     """Quarantine rows: raw values, source_file and the reason."""
-    return (classify(raw).where(F.col("reason").isNotNull())
-            .select("gisjoin", "aqi_text", "epoch_text", "source_file", "reason"))
+    rows = classify(raw)
+    return rows.where(~_is_valid(rows)).select("gisjoin", "aqi_text", "epoch_text", "source_file", "reason")
 
 
 def state_from_file(source_file: Column) -> Column:

@@ -95,5 +95,11 @@ def test_csv_lines_match_python_csv(spark, data_root):
 
 
 def test_validation_parses_each_text_only_a_few_times(spark):
-    valid = cleaning.valid_readings(raw(spark, ODD_ROWS))._jdf.queryExecution().optimizedPlan().toString()
+    r = raw(spark, ODD_ROWS)
+    valid, rejected = (f(r)._jdf.queryExecution().optimizedPlan().toString()
+                       for f in (cleaning.valid_readings, cleaning.rejected_readings))
+    filters = [next(line for line in p.splitlines() if "Filter" in line) for p in (valid, rejected)]
+    # once for the printed number and once for the other forms, which few rows reach
+    assert [f.count("as int)") for f in filters] == [2, 2]
+    assert [f.count("as bigint)") for f in filters] == [2, 2]
     assert valid.count("as int)") == valid.count("as bigint)") == 3
